@@ -77,6 +77,13 @@ def _parsed(messages: DataFrame, value_col: str) -> DataFrame:
     ).withColumn(_TOP, F.when(F.col(_WELL_FORMED), F.expr(f"variant_get({_DOC}, '$[0]')")))
 
 
+def with_payload(messages: DataFrame, value_col: str = "value", payload_col: str = "payload") -> DataFrame:
+    """Add the payload as a variant, NULL unless it is exactly one JSON object."""
+    df = _parsed(messages, value_col)
+    is_object = F.col(value_col).rlike(r"^[ \t\n\r]*\{")
+    return df.withColumn(payload_col, F.when(is_object, F.col(_TOP))).drop(_DOC, _TOP, _WELL_FORMED)
+
+
 def with_error_code(
     messages: DataFrame,
     value_col: str = "value",
@@ -120,6 +127,17 @@ def with_error_code(
     return df.drop(*internal)
 
 
+def rows_where(df: DataFrame, condition: Column, columns: list[Column]) -> DataFrame:
+    """The rows of ``df`` where ``condition`` holds, projected to ``columns``.
+
+    A plain filter on a column derived from the payload would be pushed below
+    the projections that parse it, with the parse inlined once per field. Packing
+    each kept row into a one-element array and expanding it keeps the condition
+    on the already parsed row, so each payload is parsed once.
+    """
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+
+
 def validate_messages(messages: DataFrame, id_col: str = "message_id") -> DataFrame:
     """One row per message, copies kept: its id and error code (NULL when valid)."""
     return with_error_code(messages).select(id_col, "error_code")
@@ -131,7 +149,11 @@ def split_valid_invalid(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     Both come from one checked frame, so every message lands on exactly one side.
     """
     checked = with_error_code(messages)
-    return checked.where(F.col("error_code").isNull()), checked.where(F.col("error_code").isNotNull())
+    columns = [F.col(c) for c in checked.columns]
+    return (
+        rows_where(checked, F.col("error_code").isNull(), columns),
+        rows_where(checked, F.col("error_code").isNotNull(), columns),
+    )
 
 
 def typed_events(messages: DataFrame, carry: tuple[str, ...] = ("message_id",)) -> DataFrame:
@@ -141,7 +163,7 @@ def typed_events(messages: DataFrame, carry: tuple[str, ...] = ("message_id",))
     the JSON numbers (an integer literal for a double becomes e.g. ``6.0``); the
     payload ``timestamp`` is the UTC instant truncated to milliseconds.
     """
-    checked = with_error_code(messages, keep_fields=True).where(F.col("error_code").isNull())
+    checked = with_error_code(messages, keep_fields=True)
     cols = [F.col(c) for c in carry]
     for name, kind in RIDE_EVENT_FIELDS:
         f = _field(name)
@@ -155,7 +177,7 @@ def typed_events(messages: DataFrame, carry: tuple[str, ...] = ("message_id",))
         else:
             cols.append(parse_iso_instant(F.expr(f"variant_get({f}, '$', 'string')")).alias(name))
     cols.append(F.col(_EVENT_TIME))
-    return checked.select(*cols)
+    return rows_where(checked, F.col("error_code").isNull(), cols)
 
 
 def error_records(messages: DataFrame) -> DataFrame:
@@ -164,11 +186,15 @@ def error_records(messages: DataFrame) -> DataFrame:
     The payload is kept byte for byte; the time is the message's event time, never
     the wall clock, and NULL when ``ts`` is unusable.
     """
-    checked = with_error_code(messages).where(F.col("error_code").isNotNull())
-    return checked.select(
-        F.col("value").alias("input_data"),
-        F.col("error_code").alias("error_message"),
-        F.col(_EVENT_TIME).alias("timestamp"),
+    checked = with_error_code(messages)
+    return rows_where(
+        checked,
+        F.col("error_code").isNotNull(),
+        [
+            F.col("value").alias("input_data"),
+            F.col("error_code").alias("error_message"),
+            F.col(_EVENT_TIME).alias("timestamp"),
+        ],
     )
 
 
