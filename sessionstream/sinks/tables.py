@@ -54,6 +54,26 @@ def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
+
+def insert_into(rows: DataFrame, table: str, replace: str) -> None:
+    """Insert ``rows`` into a partitioned catalog table.
+
+    ``replace="partitions"`` overwrites only the partitions present in
+    ``rows`` (dynamic partition overwrite); ``replace="all"`` overwrites the
+    whole table. ``insertInto`` takes the overwrite mode from the session, so it
+    is set on the writing frame's session for the duration of the write.
+    """
+    session = rows.sparkSession
+    previous = session.conf.get(OVERWRITE_MODE)
+    session.conf.set(OVERWRITE_MODE, "dynamic" if replace == "partitions" else "static")
+    try:
+        rows.write.mode("overwrite").insertInto(table)
+    finally:
+        session.conf.set(OVERWRITE_MODE, previous)
+
+
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database (dataset) the tables live in, if missing."""
     where = f" LOCATION {_sql_string(location)}" if location else ""
@@ -108,8 +128,7 @@ class SessionTables:
         clustered = rows.select(*SESSION_TABLE_COLUMNS).repartitionByRange(
             "shard", "ingest_date", "session_id"
         ).sortWithinPartitions("shard", "ingest_date", "session_id")
-        mode = "static" if overwrite_all else "dynamic"
-        clustered.write.mode("overwrite").option("partitionOverwriteMode", mode).insertInto(self.name)
+        insert_into(clustered, self.name, "all" if overwrite_all else "partitions")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Overwrite exactly the shard and day partitions present in ``rows``."""
@@ -201,7 +220,7 @@ class ErrorTable:
         """Append error records as the load ``load_id``; re-running the same load replaces only itself."""
         load_id = load_id or f"load-{uuid.uuid4().hex}"
         rows = errors.select(*PARSE_ERROR_COLUMNS).withColumn("load_id", F.lit(load_id))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(self.name)
+        insert_into(rows, self.name, "partitions")
         return load_id
 
     def read(self) -> DataFrame:

@@ -139,3 +139,87 @@ def utc_micros(dt):
     if dt.tzinfo is None:
         dt = dt.replace(tzinfo=timezone.utc)
     return int(dt.timestamp()) * 1_000_000 + dt.microsecond
+
+
+def replay_revisions(rows, gap, lateness, batch):
+    """Row-level replay of arrival batches, written directly from the rules.
+
+    ``rows``: dicts with key, t, pt, order, status, arrival (integers for times).
+    Returns revision dicts: key, start, end, count, begin_pt, begin_status,
+    end_pt, end_status, trigger, batch (None for the final flush), final.
+    """
+    batches = {}
+    for r in rows:
+        batches.setdefault(r["arrival"] - r["arrival"] % batch, []).append(r)
+    live = {}  # key -> list of sessions {rows, trigger, rev}
+    log = []
+    seen_max = None
+
+    def values(s):
+        first = min((r["pt"], r["order"], r["status"]) for r in s["rows"])
+        last = min((-r["pt"], r["order"], r["status"]) for r in s["rows"])
+        start = min(r["t"] for r in s["rows"])
+        end = max(r["t"] for r in s["rows"]) + gap
+        return start, end, len(s["rows"]), first, last
+
+    def emit(key, s, trigger, b):
+        start, end, count, first, last = values(s)
+        log.append(dict(key=key, start=start, end=end, count=count, begin_pt=first[0], begin_status=first[2],
+                        end_pt=-last[0], end_status=last[2], trigger=trigger, batch=b, final=False))
+        s["trigger"], s["rev"] = trigger, len(log) - 1
+
+    def step_one(w, b):
+        for key, sessions in live.items():
+            for s in sessions:
+                if s["trigger"] == "EARLY" and (w is None or values(s)[1] <= w):
+                    emit(key, s, "ON_TIME", b)
+            keep = []
+            for s in sessions:
+                if w is None or values(s)[1] + lateness <= w:
+                    log[s["rev"]]["final"] = True
+                else:
+                    keep.append(s)
+            live[key] = keep
+
+    for b in sorted(batches):
+        w = seen_max
+        if w is not None:
+            step_one(w, b)
+        by_key = {}
+        for r in batches[b]:
+            if w is not None and r["t"] + gap + lateness <= w:
+                continue
+            by_key.setdefault(r["key"], []).append(r)
+        for key, new_rows in by_key.items():
+            groups = [{"rows": list(s["rows"]), "old": [s], "new": False} for s in live.get(key, [])]
+            groups += [{"rows": [r], "old": [], "new": True} for r in new_rows]
+            merged = True
+            while merged:
+                merged = False
+                for i in range(len(groups)):
+                    for j in range(i + 1, len(groups)):
+                        a, c = groups[i], groups[j]
+                        a0, a1 = min(x["t"] for x in a["rows"]), max(x["t"] for x in a["rows"]) + gap
+                        c0, c1 = min(x["t"] for x in c["rows"]), max(x["t"] for x in c["rows"]) + gap
+                        if a0 < c1 and c0 < a1:
+                            groups[i] = {"rows": a["rows"] + c["rows"], "old": a["old"] + c["old"],
+                                         "new": a["new"] or c["new"]}
+                            del groups[j]
+                            merged = True
+                            break
+                    if merged:
+                        break
+            sessions = []
+            for g in groups:
+                if not g["new"]:
+                    sessions.append(g["old"][0])
+                    continue
+                s = {"rows": g["rows"], "trigger": "", "rev": -1}
+                end = max(x["t"] for x in g["rows"]) + gap
+                emit(key, s, "EARLY" if w is None or w < end else "LATE", b)
+                sessions.append(s)
+            live[key] = sessions
+        batch_max = max(r["t"] for r in batches[b])
+        seen_max = batch_max if seen_max is None else max(seen_max, batch_max)
+    step_one(None, None)
+    return log
