@@ -13,7 +13,7 @@ Plan:
 3. Kept rows are reduced in Spark to islands per ``(key, batch)`` with the same
    skew-safe steps as bounded sessions, so a hot key reaches step 4 as at most
    a few pieces per batch, not as raw rows.
-4. ``applyInPandas`` per key runs the state machine over the key's pieces in
+4. ``applyInArrow`` per key runs the state machine over the key's pieces in
    batch order. Its input per key is bounded by the number of batches the key
    appears in.
 5. On-time rows fire at the first batch whose watermark reaches the window end;
@@ -22,7 +22,7 @@ Plan:
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +45,24 @@ REPLAY_SCHEMA = (
 )
 
 
+REPLAY_ARROW_SCHEMA = pa.schema(
+    [
+        ("_key", pa.string()),
+        ("_start", pa.int64()),
+        ("_end", pa.int64()),
+        ("_n", pa.int64()),
+        ("_f_t", pa.int64()),
+        ("_f_s", pa.string()),
+        ("_l_t", pa.int64()),
+        ("_l_s", pa.string()),
+        ("trigger_info", pa.string()),
+        ("_batch", pa.int64()),
+        ("_seq", pa.int64()),
+        ("_final", pa.bool_()),
+    ]
+)
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -103,23 +121,29 @@ def kept_condition(gap_us: int, lateness_us: int) -> Column:
 
 
 def _replay_key_fn(gap_us: int, lateness_us: int):
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_batch", "_start"], kind="stable")
+    def replay(table: pa.Table) -> pa.Table:
+        # Plain lists: the state machine is sequential, and per-cell access to
+        # columnar data would cost more than the rules themselves.
+        batches, marks = table.column("_batch").to_pylist(), table.column("_wm").to_pylist()
+        columns = [table.column(c).to_pylist() for c in PIECE_COLUMNS]
+        starts = columns[0]
+        order = sorted(range(len(batches)), key=lambda i: (batches[i], starts[i]))
         timeline = KeyTimeline(gap_us, lateness_us)
-        for batch, group in pdf.groupby("_batch", sort=True):
-            wm = int(group["_wm"].iloc[0])
+        pos = 0
+        while pos < len(order):
+            batch, wm = batches[order[pos]], marks[order[pos]]
             watermark = None if wm == NO_WATERMARK else wm
+            pieces = []
+            while pos < len(order) and batches[order[pos]] == batch:
+                start, stop, n, f_t, f_o, f_s, l_t, l_o, l_s = (col[order[pos]] for col in columns)
+                pieces.append(Piece(start, stop, n, (f_t, f_o, f_s), (l_t, l_o, l_s)))
+                pos += 1
             timeline.fire(watermark)
-            columns = [group[c].tolist() for c in PIECE_COLUMNS]
-            pieces = [
-                Piece(start, stop, n, (f_t, f_o, f_s), (l_t, l_o, l_s))
-                for start, stop, n, f_t, f_o, f_s, l_t, l_o, l_s in zip(*columns)
-            ]
-            timeline.add(pieces, watermark, int(batch))
+            timeline.add(pieces, watermark, batch)
         timeline.close()
-        key = pdf["_key"].iloc[0]
         revs = timeline.revisions
-        return pd.DataFrame(
+        key = table.column("_key")[0].as_py()
+        return pa.table(
             {
                 "_key": [key] * len(revs),
                 "_start": [r.start for r in revs],
@@ -130,10 +154,11 @@ def _replay_key_fn(gap_us: int, lateness_us: int):
                 "_l_t": [r.last[0] for r in revs],
                 "_l_s": [r.last[2] for r in revs],
                 "trigger_info": [r.trigger for r in revs],
-                "_batch": pd.array([r.batch for r in revs], dtype="Int64"),
+                "_batch": [r.batch for r in revs],
                 "_seq": [r.seq for r in revs],
                 "_final": [r.final for r in revs],
-            }
+            },
+            schema=REPLAY_ARROW_SCHEMA,
         )
 
     return replay
@@ -165,14 +190,17 @@ def resolve_fire_batches(revisions: DataFrame, marks: DataFrame, batch_seconds:
             F.sequence(F.floor((F.col("_lo") + 1) / bucket_us), F.floor(F.col("_wm") / bucket_us))
         ).alias("_xb"),
     )
-    pending = revisions.where(F.col("_batch").isNull()).withColumn("_xb", F.floor(F.col("_end") / bucket_us))
-    resolved = pending.join(
+    # One left join over all revisions: only rows still waiting for their batch
+    # get a bucket key, so the state machine's output is consumed once.
+    keyed = revisions.withColumn(
+        "_xb", F.when(F.col("_batch").isNull(), F.floor(F.col("_end") / bucket_us))
+    )
+    resolved = keyed.join(
         spans.withColumnRenamed("_xb", "_s_xb"),
         (F.col("_xb") == F.col("_s_xb")) & (F.col("_end") > F.col("_lo")) & (F.col("_end") <= F.col("_wm")),
         "left",
-    ).withColumn("_batch", F.col("_fire_batch"))
-    cols = revisions.columns
-    return revisions.where(F.col("_batch").isNotNull()).unionByName(resolved.select(*cols))
+    ).withColumn("_batch", F.coalesce(F.col("_batch"), F.col("_fire_batch")))
+    return resolved.select(*revisions.columns)
 
 
 def replay_revisions(
@@ -213,7 +241,7 @@ def replay_revisions(
         F.col("_last.o").alias("_l_o"),
         F.col("_last.s").alias("_l_s"),
     )
-    revisions = flat.groupBy("_key").applyInPandas(_replay_key_fn(gap_us, lateness_us), REPLAY_SCHEMA)
+    revisions = flat.groupBy("_key").applyInArrow(_replay_key_fn(gap_us, lateness_us), REPLAY_SCHEMA)
     resolved = resolve_fire_batches(revisions, marks, batch_seconds)
     return resolved.select(
         F.col("_key").alias("session_id"),

@@ -17,7 +17,7 @@ from sessionstream.functions.routing import shard_of
 from sessionstream.operators import sessions, validate
 from sessionstream.schemas import SESSION_COLUMNS, SESSION_TABLE_COLUMNS, TRIGGER_ON_TIME
 from sessionstream.sinks.tables import ErrorTable, SessionTables
-from sessionstream.sources import read_table
+from sessionstream.sources import read_table, spread
 
 GAP_SECONDS = 30
 
@@ -54,6 +54,6 @@ def ride_sessions_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = SessionTables(spark, database).create_if_needed()
     errors = ErrorTable(spark, database).create_if_needed()
     today = dt.datetime.now(dt.timezone.utc).date()
-    backfill_tables(read_table(spark, tables_dir, "ride_messages"), tables, errors, today)
+    backfill_tables(spread(read_table(spark, tables_dir, "ride_messages")), tables, errors, today)
     tables.refresh_shard_views()
     return tables.read().select(*SESSION_TABLE_COLUMNS)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from sessionstream.functions.time import event_time_from_attribute, parse_iso_instant, utc_minute_of_hour
 from sessionstream.operators import monitoring, validate
-from sessionstream.sources import read_table
+from sessionstream.sources import read_table, spread
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "ride_messages")
+    return spread(read_table(spark, tables_dir, "ride_messages"))
 
 
 def assign_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:

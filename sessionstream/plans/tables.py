@@ -20,7 +20,7 @@ from sessionstream.functions.time import utc_date
 from sessionstream.operators import monitoring, upsert, validate
 from sessionstream.schemas import SESSION_COLUMNS, SESSION_TABLE_COLUMNS
 from sessionstream.sinks.tables import ErrorTable, RevisionLog, SessionTables, create_database
-from sessionstream.sources import read_table
+from sessionstream.sources import read_table, spread
 
 DATASET = "rides"
 # Retention check date used by the bounded retention job.
@@ -170,5 +170,5 @@ def append_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     database, _ = new_database(spark, "errors")
     table = ErrorTable(spark, database).create_if_needed()
     table.append(read_table(spark, tables_dir, "parse_error_log"), load_id="existing")
-    table.append(validate.error_records(read_table(spark, tables_dir, "ride_messages")))
+    table.append(validate.error_records(spread(read_table(spark, tables_dir, "ride_messages"))))
     return table.read()

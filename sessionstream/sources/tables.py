@@ -18,6 +18,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the session has cores.
+
+    Parsing JSON is CPU bound; a single large file read as one split would
+    parse on one core. On a cluster reading many files the scan already has
+    enough partitions and this returns the frame unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_message_stream(
     spark: SparkSession,
     path: str,
