@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB: what some queries return, stated independently of Spark.
+"""SQL for DuckDB stating what some queries return, independently of Spark.
 
 Each statement reads the stored tables registered as views under their names.
 Tests run them against the Spark results.
@@ -81,7 +81,7 @@ SELECT * FROM session_store WHERE ingest_date > DATE '2025-03-09'
 """
 
 
-def reference_sql() -> dict[str, str]:
+def duckdb_sql() -> dict[str, str]:
     return {
         "session_summary": SESSION_SUMMARY_SQL,
         "session_event_count": SESSION_EVENT_COUNT_SQL,

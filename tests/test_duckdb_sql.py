@@ -1,12 +1,12 @@
-"""Queries with reference SQL return exactly the rows DuckDB computes from the same tables."""
+"""Queries with DuckDB SQL return exactly the rows DuckDB computes from the same tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from compare import assert_same_rows, duckdb_rows
-from sessionstream.plans import messages, revisions, sessions, tables
-from sessionstream.plans.oracle import reference_sql
+from sessionstream.plans import sessions, tables
+from sessionstream.plans.oracle import duckdb_sql
 
 JOBS = {
     "session_summary": sessions.session_summary,
@@ -24,15 +24,14 @@ JOBS = {
 TABLES = ["ride_points", "ride_messages", "session_store", "session_changes", "parse_error_log"]
 
 
-def test_every_reference_statement_has_a_job():
-    assert set(reference_sql()) == set(JOBS)
-    assert messages and revisions
+def test_every_statement_has_a_job():
+    assert set(duckdb_sql()) == set(JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, folder):
+def test_matches_duckdb_sql(spark, data_root, name, folder):
     tables_dir = f"{data_root}/{folder}"
     got = JOBS[name](spark, tables_dir)
-    expected = duckdb_rows(tables_dir, reference_sql()[name], TABLES)
+    expected = duckdb_rows(tables_dir, duckdb_sql()[name], TABLES)
     assert_same_rows([tuple(r) for r in got.collect()], expected)

@@ -29,7 +29,7 @@ def _log(spark, rows, gap=30, lateness=10):
     return sorted(revs.collect(), key=lambda r: (r.session_id, r.revision_seq))
 
 
-def test_reference_session_revisions(spark):
+def test_three_points_give_five_revisions(spark):
     # Three points, each in its own arrival batch; gap 60 s, no lateness.
     rows = [("1", 0, 0, "pickup"), ("1", 20, 1, "dropoff"), ("2", 1020, 2, "dropoff")]
     log = _log(spark, rows, gap=60, lateness=0)

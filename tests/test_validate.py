@@ -1,4 +1,4 @@
-"""Message validation: the three reference parser cases, the edge cases, and a brute-force check."""
+"""Message validation: three good messages and a broken one, the edge cases, and a brute-force check."""
 
 from __future__ import annotations
 
@@ -44,7 +44,7 @@ def _messages(spark, payloads, ts):
     return spark.createDataFrame([(i, None, ts[i], p) for i, p in enumerate(payloads)], MESSAGE_SCHEMA)
 
 
-def test_reference_parser_cases(spark):
+def test_three_good_messages_and_a_broken_one(spark):
     msgs = _messages(spark, [M1, M2, M3, M4], ts=["2019-09-09T11:42:48.33739-04:00"] * 4)
     valid, invalid = validate.split_valid_invalid(msgs)
     assert valid.count() == 3 and invalid.count() == 1
@@ -64,6 +64,7 @@ def _codes(spark, payloads, ts="2019-09-09T11:42:48Z"):
 def test_schema_violations_get_stable_codes(spark):
     no_lat = _payload()
     del no_lat["latitude"]
+    # Made up for the test: payloads broken in one way each.
     payloads = [
         json.dumps(no_lat),
         json.dumps(_payload(latitude=None)),
