@@ -162,22 +162,32 @@ class SessionTables:
 
         ``changes`` has the revision columns (``change_seq``, the eight session
         columns, ``arrival_time``). Only the partitions that hold revised ids,
-        plus the partitions new ids are inserted into, are rewritten.
+        plus the partitions new ids are inserted into, are rewritten. Partition
+        values (at most shards x days) are the only thing listed on the driver;
+        they become partition filters, so the rewrite reads only those folders.
         """
         spark = self.spark
         current = self.read()
         ids = changes.select("session_id", shard_of("session_id").alias("shard")).distinct()
-        existing = current.join(ids, ["session_id", "shard"], "left_semi")
+        shards = [r.shard for r in ids.select("shard").distinct().collect()]
+        if not shards:
+            return
+        existing = (
+            current.where(F.col("shard").isin(shards)).join(ids, ["session_id", "shard"], "left_semi")
+        ).checkpoint(eager=True)
         merged = merge_versions(existing, changes).checkpoint(eager=True)
         touched = existing.select("shard", "ingest_date").union(merged.select("shard", "ingest_date")).distinct()
         touched_list = [_Partition(r.shard, r.ingest_date) for r in touched.collect()]
-        if not touched_list:
-            return
         touched_df = spark.createDataFrame(
             [(p.shard, p.ingest_date) for p in touched_list], "shard string, ingest_date date"
         )
-        kept = current.join(F.broadcast(touched_df), ["shard", "ingest_date"], "left_semi").join(
-            ids, ["session_id", "shard"], "left_anti"
+        in_touched = F.col("shard").isin(sorted({p.shard for p in touched_list})) & F.col("ingest_date").isin(
+            sorted({p.ingest_date for p in touched_list})
+        )
+        kept = (
+            current.where(in_touched)
+            .join(F.broadcast(touched_df), ["shard", "ingest_date"], "left_semi")
+            .join(ids, ["session_id", "shard"], "left_anti")
         )
         new_content = kept.select(*SESSION_TABLE_COLUMNS).unionByName(merged).checkpoint(eager=True)
         self.replace_partitions(new_content)
