@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionstream.config import checkpointed
 from sessionstream.functions.time import format_window_id
 from sessionstream.operators.session_state import KeyTimeline, Piece
 from sessionstream.operators.sessions import MICROS, islands
@@ -224,7 +225,9 @@ def replay_revisions(
     """
     gap_us, lateness_us = _check(gap_seconds, lateness_seconds)
     inputs = replay_inputs(points, key, window_time, payload_time, order, status, arrival, batch_seconds)
-    marks = batch_watermarks(inputs)
+    # One row per arrival batch, read twice below: materialized once instead of
+    # scanning the input again for each use.
+    marks = checkpointed(batch_watermarks(inputs))
     kept = with_watermarks(inputs, marks).where(kept_condition(gap_us, lateness_us))
     pieces = islands(kept.withColumn("_wm", F.coalesce("_wm", F.lit(NO_WATERMARK))), ["_key", "_batch", "_wm"], gap_us)
     flat = pieces.select(

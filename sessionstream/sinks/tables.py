@@ -28,6 +28,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionstream.config import checkpointed
 from sessionstream.functions.routing import DEFAULT_TABLE_PREFIX, shard_of
 from sessionstream.functions.time import utc_date
 from sessionstream.operators.upsert import latest_by_version, merge_versions
@@ -174,8 +175,9 @@ class SessionTables:
             return
         existing = (
             current.where(F.col("shard").isin(shards)).join(ids, ["session_id", "shard"], "left_semi")
-        ).checkpoint(eager=True)
-        merged = merge_versions(existing, changes).checkpoint(eager=True)
+        )
+        existing = checkpointed(existing)
+        merged = checkpointed(merge_versions(existing, changes))
         touched = existing.select("shard", "ingest_date").union(merged.select("shard", "ingest_date")).distinct()
         touched_list = [_Partition(r.shard, r.ingest_date) for r in touched.collect()]
         touched_df = spark.createDataFrame(
@@ -189,7 +191,7 @@ class SessionTables:
             .join(F.broadcast(touched_df), ["shard", "ingest_date"], "left_semi")
             .join(ids, ["session_id", "shard"], "left_anti")
         )
-        new_content = kept.select(*SESSION_TABLE_COLUMNS).unionByName(merged).checkpoint(eager=True)
+        new_content = checkpointed(kept.select(*SESSION_TABLE_COLUMNS).unionByName(merged))
         self.replace_partitions(new_content)
         filled = {(r.shard, r.ingest_date) for r in new_content.select("shard", "ingest_date").distinct().collect()}
         self.drop_partitions([p for p in touched_list if (p.shard, p.ingest_date) not in filled])
