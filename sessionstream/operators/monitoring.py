@@ -118,6 +118,55 @@ def approx_duration_quantiles(durations: DataFrame, accuracy: int = QUANTILE_ACC
     )
 
 
+# Upper bounds (exclusive, seconds) of the pause bins; the session gap is added as a bound.
+PAUSE_BOUNDS_SECONDS = (1, 10, 300)
+
+
+def pause_profile(
+    points: DataFrame,
+    key: str = "ride_id",
+    time: str = "ts",
+    gap_seconds: float = 30,
+    bucket_seconds: float = 60,
+) -> DataFrame:
+    """Pauses between consecutive points of each key, per UTC hour of the later point, in bins.
+
+    Bins are ``[0, 1 s)``, ``[1 s, 10 s)``, ``[10 s, gap)``, ``[gap, 5 min)`` and
+    ``5 min and more``, so the pauses that split sessions are the last two.
+    Equal times give zero pauses. Like bounded sessions, consecutive pairs are
+    found inside ``(key, bucket)`` groups of collapsed times, and the pairs
+    that cross buckets come from per-bucket first and last times, so a hot key
+    never lands in one task.
+    """
+    micros = 1_000_000
+    bucket_us = int(round(bucket_seconds * micros))
+    times = points.select(F.col(key).alias("_key"), F.unix_micros(F.col(time)).alias("_t")).where(
+        F.col("_t").isNotNull()
+    )
+    collapsed = times.withColumn("_bucket", F.floor(F.col("_t") / F.lit(bucket_us))).groupBy(
+        "_key", "_bucket", "_t"
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    in_bucket = Window.partitionBy("_key", "_bucket").orderBy("_t")
+    within = collapsed.withColumn("_pause", F.col("_t") - F.lag("_t").over(in_bucket))
+    pairs = within.where(F.col("_pause").isNotNull()).select("_t", "_pause", F.lit(1).cast("bigint").alias("_pairs"))
+    copies = collapsed.where(F.col("_n") > 1).select(
+        "_t", F.lit(0).cast("bigint").alias("_pause"), (F.col("_n") - 1).alias("_pairs")
+    )
+    edges = collapsed.groupBy("_key", "_bucket").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
+    by_bucket = Window.partitionBy("_key").orderBy("_bucket")
+    crossing = edges.withColumn("_pause", F.col("_first") - F.lag("_last").over(by_bucket)).where(
+        F.col("_pause").isNotNull()
+    ).select(F.col("_first").alias("_t"), "_pause", F.lit(1).cast("bigint").alias("_pairs"))
+    bounds = sorted({*PAUSE_BOUNDS_SECONDS, gap_seconds})
+    label = F.lit(f">={bounds[-1]:g}s")
+    for upper, lower in reversed(list(zip(bounds, [0, *bounds[:-1]]))):
+        label = F.when(F.col("_pause") < F.lit(int(upper * micros)), F.lit(f"{lower:g}-{upper:g}s")).otherwise(label)
+    all_pauses = pairs.unionByName(copies).unionByName(crossing)
+    return all_pauses.groupBy(
+        utc_hour(F.timestamp_micros("_t")).alias("hour"), label.alias("pause_bin")
+    ).agg(F.sum("_pairs").alias("pauses"))
+
+
 def sessions_per_shard_day(store: DataFrame, terminal_status: str = TERMINAL_STATUS) -> DataFrame:
     """Rows, distinct sessions, events and partial rows per shard and ingestion day."""
     per_id = store.groupBy("shard", "ingest_date", "session_id").agg(

@@ -81,6 +81,20 @@ SELECT * FROM session_store WHERE ingest_date > DATE '2025-03-09'
 """
 
 
+# Pauses between consecutive points of each ride (by ts), binned, per UTC hour of the later point.
+PAUSE_PROFILE_SQL = """
+WITH pauses AS (
+  SELECT ts, epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY ride_id ORDER BY ts)) AS pause
+  FROM ride_points
+)
+SELECT date_trunc('hour', timezone('UTC', ts)) AS hour,
+       CASE WHEN pause < 1000000 THEN '0-1s' WHEN pause < 10000000 THEN '1-10s'
+            WHEN pause < 30000000 THEN '10-30s' WHEN pause < 300000000 THEN '30-300s' ELSE '>=300s' END AS pause_bin,
+       count(*) AS pauses
+FROM pauses WHERE pause IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def duckdb_sql() -> dict[str, str]:
     return {
         "session_summary": SESSION_SUMMARY_SQL,
@@ -94,4 +108,5 @@ def duckdb_sql() -> dict[str, str]:
         "sessions_per_shard_day": SESSIONS_PER_SHARD_DAY_SQL,
         "error_log_daily": ERROR_LOG_DAILY_SQL,
         "expire_partitions": EXPIRE_PARTITIONS_SQL,
+        "pause_profile": PAUSE_PROFILE_SQL,
     }

@@ -105,3 +105,8 @@ def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
         ),
     )
     return monitoring.approx_duration_quantiles(durations)
+
+
+def pause_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pauses between consecutive points of each ride per UTC hour, binned around the 30 s gap."""
+    return monitoring.pause_profile(_points(spark, tables_dir), gap_seconds=GAP_SECONDS)

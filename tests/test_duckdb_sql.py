@@ -20,6 +20,7 @@ JOBS = {
     "sessions_per_shard_day": tables.sessions_per_shard_day,
     "error_log_daily": tables.error_log_daily,
     "expire_partitions": tables.expire_partitions,
+    "pause_profile": sessions.pause_profile,
 }
 TABLES = ["ride_points", "ride_messages", "session_store", "session_changes", "parse_error_log"]
 
