@@ -1,7 +1,7 @@
 """The per-key session state machine behind early, on-time and late revisions.
 
 This module is plain Python on one key's data and is called from Spark tasks
-(``applyInPandas`` for bounded replays, ``applyInPandasWithState`` for
+(``applyInArrow`` for bounded replays, ``applyInPandasWithState`` for
 streams). It holds only the key's live sessions, each a handful of numbers.
 
 Rules, for one arrival batch with watermark ``W`` (``None`` before the first):
@@ -23,7 +23,7 @@ never retracting). A dropoff status does not close a session.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 EARLY = "EARLY"
 ON_TIME = "ON_TIME"
@@ -55,7 +55,6 @@ class LiveSession:
     last: tuple
     trigger: str = ""
     rev: int = -1
-    merged_from: list = field(default_factory=list)
 
     def end(self, gap: int) -> int:
         return self.stop + gap
@@ -189,3 +188,18 @@ def pieces_from_rows(times, firsts, lasts, gap: int) -> list[Piece]:
         else:
             pieces.append(Piece(t, t, 1, firsts[i], lasts[i]))
     return pieces
+
+
+def merge_pieces(pieces: list[Piece], gap: int) -> list[Piece]:
+    """Union pieces whose windows overlap; the result does not depend on input order."""
+    merged: list[Piece] = []
+    for p in sorted(pieces, key=lambda x: x.start):
+        if merged and p.start < merged[-1].stop + gap:
+            m = merged[-1]
+            m.stop = max(m.stop, p.stop)
+            m.count += p.count
+            m.first = min(m.first, p.first)
+            m.last = min(m.last, p.last)
+        else:
+            merged.append(Piece(p.start, p.stop, p.count, p.first, p.last))
+    return merged

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
 from sessionstream.functions.time import format_window_id
-from sessionstream.operators.session_state import KeyTimeline, LiveSession, pieces_from_rows
+from sessionstream.operators.session_state import KeyTimeline, LiveSession, merge_pieces, pieces_from_rows
 from sessionstream.operators.sessions import MICROS
 
 KIND_REVISION = "revision"
@@ -101,17 +101,21 @@ def session_state_fn(gap_us: int, lateness_us: int, emit_revisions: bool = True)
         timeline = KeyTimeline(gap_us, lateness_us, sessions, next_seq)
         finished = list(timeline.fire(watermark))
         if not state.hasTimedOut:
-            frames = [c for c in chunks if len(c)]
-            if frames:
-                rows = pd.concat(frames, ignore_index=True)
-                rows = rows[~rows["_eoi"].fillna(False).astype(bool)]
+            # Arrow hands a key's rows over in bounded chunks; each chunk is folded
+            # into merged pieces at once, so a hot key's micro-batch is never held
+            # whole in memory.
+            pieces: list = []
+            for chunk in chunks:
+                rows = chunk[~chunk["_eoi"].fillna(False).astype(bool)]
                 if watermark is not None:
                     rows = rows[rows["_t"] + delay_us > watermark]
-                if len(rows):
-                    times = rows["_t"].tolist()
-                    firsts = list(zip(rows["_pt"].tolist(), rows["_o"].tolist(), rows["_s"].tolist()))
-                    lasts = [(-pt, o, s) for pt, o, s in firsts]
-                    timeline.add(pieces_from_rows(times, firsts, lasts, gap_us), watermark, None)
+                if not len(rows):
+                    continue
+                times = rows["_t"].tolist()
+                firsts = list(zip(rows["_pt"].tolist(), rows["_o"].tolist(), rows["_s"].tolist()))
+                lasts = [(-pt, o, s) for pt, o, s in firsts]
+                pieces = merge_pieces(pieces + pieces_from_rows(times, firsts, lasts, gap_us), gap_us)
+            timeline.add(pieces, watermark, None)
         out = []
         if emit_revisions:
             out += [

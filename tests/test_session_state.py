@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 import brute_force as bf
-from sessionstream.operators.session_state import KeyTimeline, pieces_from_rows
+from sessionstream.operators.session_state import KeyTimeline, merge_pieces, pieces_from_rows
 
 GAP = 30_000
 rows_strategy = st.lists(
@@ -64,3 +64,21 @@ def test_sessions_never_overlap_and_counts_cover_kept_rows(rows, lateness):
     for (s1, e1, _), (s2, e2, _) in zip(finals, finals[1:]):
         assert s1 < s2
     assert sum(n for _, _, n in finals) <= len(rows)
+
+
+@settings(max_examples=200, deadline=None)
+@given(rows_strategy)
+def test_merging_pieces_in_any_grouping_gives_the_same_union(rows):
+    times = [t for t, _, _ in rows]
+    firsts = [(t, o, "s") for t, _, o in rows]
+    lasts = [(-t, o, "s") for t, _, o in rows]
+    whole = pieces_from_rows(times, firsts, lasts, GAP)
+    half = len(rows) // 2
+    parts = merge_pieces(
+        pieces_from_rows(times[:half], firsts[:half], lasts[:half], GAP)
+        + pieces_from_rows(times[half:], firsts[half:], lasts[half:], GAP),
+        GAP,
+    )
+    assert [(p.start, p.stop, p.count, p.first, p.last) for p in parts] == [
+        (p.start, p.stop, p.count, p.first, p.last) for p in whole
+    ]
