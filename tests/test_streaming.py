@@ -107,7 +107,9 @@ def test_final_rows_equal_the_bounded_replay(spark):
     folder = tempfile.mkdtemp(prefix="stream-")
     _write_batches(f"{folder}/in", BATCHES)
     jobs.start_final_sessions(_stream(spark, f"{folder}/in"), f"{folder}/out", f"{folder}/ckpt",
-                              end_marker="end_of_input", with_revisions=False).awaitTermination()
+                              end_marker="end_of_input", with_revisions=False, state_partitions=2,
+                              rocksdb_state=True).awaitTermination()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != jobs.ROCKSDB_PROVIDER
     finals = Counter(tuple(r) for r in spark.read.parquet(f"{folder}/out").select(*SESSION_COLUMNS).collect())
     replayed = replay_revisions(_batch_points(spark, BATCHES)).where("is_final").select(*SESSION_COLUMNS)
     assert finals == Counter(tuple(r) for r in replayed.collect())
