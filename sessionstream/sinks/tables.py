@@ -126,8 +126,13 @@ class SessionTables:
         return out
 
     def _write(self, rows: DataFrame, overwrite_all: bool) -> None:
+        # An explicit range count keeps every core writing: many small (shard,
+        # day) folders cost per file, and adaptive coalescing would otherwise
+        # hand a small frame's thousands of folders to a single task.
+        sc = self.spark.sparkContext
+        ranges = max(sc.defaultParallelism, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         clustered = rows.select(*SESSION_TABLE_COLUMNS).repartitionByRange(
-            "shard", "ingest_date", "session_id"
+            ranges, "shard", "ingest_date", "session_id"
         ).sortWithinPartitions("shard", "ingest_date", "session_id")
         insert_into(clustered, self.name, "all" if overwrite_all else "partitions")
 
