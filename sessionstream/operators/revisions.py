@@ -42,7 +42,7 @@ MISSING_ORDER = -(2**31)
 PIECE_COLUMNS = ["_start", "_stop", "_n", "_f_t", "_f_o", "_f_s", "_l_t", "_l_o", "_l_s"]
 REPLAY_SCHEMA = (
     "_key string, _start long, _end long, _n long, _f_t long, _f_s string, _l_t long, _l_s string, "
-    "trigger_info string, _batch long, _seq long, _final boolean"
+    "trigger_info string, _batch long, _seq long, _final boolean, _fire_at long"
 )
 
 
@@ -60,6 +60,7 @@ REPLAY_ARROW_SCHEMA = pa.schema(
         ("_batch", pa.int64()),
         ("_seq", pa.int64()),
         ("_final", pa.bool_()),
+        ("_fire_at", pa.int64()),
     ]
 )
 
@@ -121,7 +122,7 @@ def kept_condition(gap_us: int, lateness_us: int) -> Column:
     return F.col("_wm").isNull() | (F.col("_t") + F.lit(gap_us + lateness_us) > F.col("_wm"))
 
 
-def _replay_key_fn(gap_us: int, lateness_us: int):
+def _replay_key_fn(gap_us: int, lateness_us: int, late_delay_us: int = 0):
     def replay(table: pa.Table) -> pa.Table:
         # Plain lists: the state machine is sequential, and per-cell access to
         # columnar data would cost more than the rules themselves.
@@ -129,7 +130,7 @@ def _replay_key_fn(gap_us: int, lateness_us: int):
         columns = [table.column(c).to_pylist() for c in PIECE_COLUMNS]
         starts = columns[0]
         order = sorted(range(len(batches)), key=lambda i: (batches[i], starts[i]))
-        timeline = KeyTimeline(gap_us, lateness_us)
+        timeline = KeyTimeline(gap_us, lateness_us, late_delay=late_delay_us)
         pos = 0
         while pos < len(order):
             batch, wm = batches[order[pos]], marks[order[pos]]
@@ -158,6 +159,7 @@ def _replay_key_fn(gap_us: int, lateness_us: int):
                 "_batch": [r.batch for r in revs],
                 "_seq": [r.seq for r in revs],
                 "_final": [r.final for r in revs],
+                "_fire_at": [r.fire_at for r in revs],
             },
             schema=REPLAY_ARROW_SCHEMA,
         )
@@ -166,7 +168,10 @@ def _replay_key_fn(gap_us: int, lateness_us: int):
 
 
 def resolve_fire_batches(revisions: DataFrame, marks: DataFrame, batch_seconds: float) -> DataFrame:
-    """Give on-time rows the first batch whose watermark reaches their window end.
+    """Give rows fired by the watermark the first batch whose watermark reaches their firing time.
+
+    On-time rows fire at their window end; held-back late rows at their due
+    time or their session's expiry.
 
     Watermarks only grow, so each distinct watermark level ``w`` owns the window
     ends in ``(previous level, w]``. Levels are cut into arrival-unit buckets
@@ -194,11 +199,13 @@ def resolve_fire_batches(revisions: DataFrame, marks: DataFrame, batch_seconds:
     # One left join over all revisions: only rows still waiting for their batch
     # get a bucket key, so the state machine's output is consumed once.
     keyed = revisions.withColumn(
-        "_xb", F.when(F.col("_batch").isNull(), F.floor(F.col("_end") / bucket_us))
+        "_xb", F.when(F.col("_batch").isNull(), F.floor(F.col("_fire_at") / bucket_us))
     )
     resolved = keyed.join(
         spans.withColumnRenamed("_xb", "_s_xb"),
-        (F.col("_xb") == F.col("_s_xb")) & (F.col("_end") > F.col("_lo")) & (F.col("_end") <= F.col("_wm")),
+        (F.col("_xb") == F.col("_s_xb"))
+        & (F.col("_fire_at") > F.col("_lo"))
+        & (F.col("_fire_at") <= F.col("_wm")),
         "left",
     ).withColumn("_batch", F.coalesce(F.col("_batch"), F.col("_fire_batch")))
     return resolved.select(*revisions.columns)
@@ -215,9 +222,13 @@ def replay_revisions(
     gap_seconds: float = 30,
     lateness_seconds: float = DEFAULT_LATENESS_SECONDS,
     batch_seconds: float = DEFAULT_BATCH_SECONDS,
+    late_delay_seconds: float = 0,
 ) -> DataFrame:
     """The full revision log of bounded input replayed by arrival.
 
+    ``late_delay_seconds`` holds LATE rows back until the watermark has moved
+    that far past the batch that brought the late data (0: emit at once).
+
     Columns: the eight session record columns, ``batch_minute`` (arrival batch
     start; NULL for rows of the final flush), ``is_final`` (the session's last
     revision as it finally stands) and ``revision_seq`` (emission order within
@@ -244,7 +255,12 @@ def replay_revisions(
         F.col("_last.o").alias("_l_o"),
         F.col("_last.s").alias("_l_s"),
     )
-    revisions = flat.groupBy("_key").applyInArrow(_replay_key_fn(gap_us, lateness_us), REPLAY_SCHEMA)
+    late_delay_us = int(round(late_delay_seconds * MICROS))
+    if late_delay_us < 0:
+        raise ValueError("the late-firing delay must not be negative")
+    revisions = flat.groupBy("_key").applyInArrow(
+        _replay_key_fn(gap_us, lateness_us, late_delay_us), REPLAY_SCHEMA
+    )
     resolved = resolve_fire_batches(revisions, marks, batch_seconds)
     return resolved.select(
         F.col("_key").alias("session_id"),

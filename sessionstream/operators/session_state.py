@@ -17,6 +17,12 @@ Rules, for one arrival batch with watermark ``W`` (``None`` before the first):
 
 After the input ends, step 1 runs with an infinite watermark.
 
+With a late-firing delay ``d > 0``, a LATE row is not emitted in the batch that
+brings the late data: it is held until a batch whose watermark is at least the
+watermark of that batch plus ``d``, or until the session is forgotten or the
+input ends, and then covers all rows so far. New data that reopens the session
+emits EARLY instead. Final rows do not depend on ``d``.
+
 A revision always covers every kept row of the session so far (accumulating,
 never retracting). A dropoff status does not close a session.
 """
@@ -55,6 +61,7 @@ class LiveSession:
     last: tuple
     trigger: str = ""
     rev: int = -1
+    late_due: int | None = None
 
     def end(self, gap: int) -> int:
         return self.stop + gap
@@ -74,24 +81,37 @@ class Revision:
     batch: object
     seq: int
     final: bool = False
+    fire_at: int | None = None
 
 
 class KeyTimeline:
     """Replays one key's pieces batch by batch and collects its revisions."""
 
-    def __init__(self, gap: int, lateness: int, sessions: list[LiveSession] | None = None, next_seq: int = 0):
+    def __init__(
+        self,
+        gap: int,
+        lateness: int,
+        sessions: list[LiveSession] | None = None,
+        next_seq: int = 0,
+        late_delay: int = 0,
+    ):
         if gap <= 0:
             raise ValueError("the session gap must be positive")
         if lateness < 0:
             raise ValueError("the allowed lateness must not be negative")
+        if late_delay < 0:
+            raise ValueError("the late-firing delay must not be negative")
         self.gap = gap
         self.lateness = lateness
+        self.late_delay = late_delay
         self.live: list[LiveSession] = list(sessions or [])
         self.revisions: list[Revision] = []
         self.next_seq = next_seq
 
-    def _emit(self, s: LiveSession, trigger: str, batch) -> None:
-        rev = Revision(s.start, s.end(self.gap), s.count, s.first, s.last, trigger, batch, self.next_seq)
+    def _emit(self, s: LiveSession, trigger: str, batch, fire_at: int | None = None) -> None:
+        rev = Revision(
+            s.start, s.end(self.gap), s.count, s.first, s.last, trigger, batch, self.next_seq, fire_at=fire_at
+        )
         self.next_seq += 1
         self.revisions.append(rev)
         s.trigger = trigger
@@ -102,14 +122,25 @@ class KeyTimeline:
             self.revisions[s.rev].final = True
         self.finished.append(s)
 
+    def _late_fires_at(self, s: LiveSession) -> int | None:
+        """Watermark at which a held LATE row is emitted: its due time or the session's expiry."""
+        if s.late_due is None:
+            return None
+        return min(s.late_due, s.end(self.gap) + self.lateness)
+
     def fire(self, watermark: int | None) -> list[LiveSession]:
         """Step 1: on-time rows, then forget expired sessions. Returns the forgotten ones."""
         self.finished: list[LiveSession] = []
         if watermark is None:
             return []
+        for s in self.live:
+            due = self._late_fires_at(s)
+            if due is not None and due <= watermark:
+                self._emit(s, LATE, None, fire_at=due)
+                s.late_due = None
         for s in self.live:
             if s.trigger == EARLY and s.end(self.gap) <= watermark:
-                self._emit(s, ON_TIME, None)
+                self._emit(s, ON_TIME, None, fire_at=s.end(self.gap))
         keep = []
         for s in self.live:
             if s.end(self.gap) + self.lateness <= watermark:
@@ -147,8 +178,17 @@ class KeyTimeline:
                 last=min(m.last for m in items_only),
             )
             end = merged.end(self.gap)
-            trigger = EARLY if watermark is None or watermark < end else LATE
-            self._emit(merged, trigger, batch)
+            if watermark is None or watermark < end:
+                self._emit(merged, EARLY, batch)
+            elif self.late_delay == 0:
+                self._emit(merged, LATE, batch)
+            else:
+                # Held back: the merged session keeps the timing of its members'
+                # last rows until the delayed LATE row is emitted.
+                dues = [m.late_due for m in items_only if getattr(m, "late_due", None) is not None]
+                merged.late_due = min(dues + [watermark + self.late_delay])
+                olds = [m for m in items_only if isinstance(m, LiveSession)]
+                merged.trigger = max((m.trigger for m in olds), default=LATE, key=_trigger_rank)
             live.append(merged)
         self.live = live
 
@@ -156,8 +196,11 @@ class KeyTimeline:
         """The input has ended: step 1 with an infinite watermark."""
         self.finished = []
         for s in self.live:
+            if s.late_due is not None:
+                self._emit(s, LATE, None, fire_at=self._late_fires_at(s))
+                s.late_due = None
             if s.trigger == EARLY:
-                self._emit(s, ON_TIME, None)
+                self._emit(s, ON_TIME, None, fire_at=s.end(self.gap))
         for s in self.live:
             self._retire(s)
         self.live = []
@@ -168,9 +211,15 @@ class KeyTimeline:
         for s in self.live:
             end = s.end(self.gap)
             due.append(end if s.trigger == EARLY else end + self.lateness)
+            if s.late_due is not None:
+                due.append(self._late_fires_at(s))
         return min(due) if due else None
 
 
+def _trigger_rank(trigger: str) -> int:
+    return {EARLY: 0, ON_TIME: 1, LATE: 2}.get(trigger, -1)
+
+
 def pieces_from_rows(times, firsts, lasts, gap: int) -> list[Piece]:
     """Group one batch's kept rows of a key into islands of rows less than ``gap`` apart."""
     order = sorted(range(len(times)), key=lambda i: times[i])

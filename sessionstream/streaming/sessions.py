@@ -43,8 +43,11 @@ KIND_FINAL = "final"
 STATE_SCHEMA = (
     "starts array<bigint>, stops array<bigint>, counts array<bigint>, "
     "first_t array<bigint>, first_o array<int>, first_s array<string>, "
-    "last_t array<bigint>, last_o array<int>, last_s array<string>, triggers array<string>, next_seq bigint"
+    "last_t array<bigint>, last_o array<int>, last_s array<string>, triggers array<string>, "
+    "late_due array<bigint>, next_seq bigint"
 )
+# Stands for "no LATE row held back" in the state arrays.
+NOT_DUE = -(2**62)
 OUTPUT_SCHEMA = (
     "session_id string, _start bigint, _end bigint, _n bigint, _f_t bigint, _f_s string, "
     "_l_t bigint, _l_s string, trigger_info string, kind string, _seq bigint"
@@ -63,10 +66,12 @@ def _col(c: Column | str) -> Column:
 def _load(state: GroupState) -> tuple[list[LiveSession], int]:
     if not state.exists:
         return [], 0
-    (starts, stops, counts, f_t, f_o, f_s, l_t, l_o, l_s, triggers, next_seq) = state.get
+    (starts, stops, counts, f_t, f_o, f_s, l_t, l_o, l_s, triggers, dues, next_seq) = state.get
     sessions = [
-        LiveSession(a, b, c, (d, e, f), (g, h, i), trigger=j)
-        for a, b, c, d, e, f, g, h, i, j in zip(starts, stops, counts, f_t, f_o, f_s, l_t, l_o, l_s, triggers)
+        LiveSession(a, b, c, (d, e, f), (g, h, i), trigger=j, late_due=None if k == NOT_DUE else k)
+        for a, b, c, d, e, f, g, h, i, j, k in zip(
+            starts, stops, counts, f_t, f_o, f_s, l_t, l_o, l_s, triggers, dues
+        )
     ]
     return sessions, int(next_seq)
 
@@ -85,12 +90,13 @@ def _save(state: GroupState, timeline: KeyTimeline) -> None:
             [s.last[1] for s in live],
             [s.last[2] for s in live],
             [s.trigger for s in live],
+            [NOT_DUE if s.late_due is None else s.late_due for s in live],
             timeline.next_seq,
         )
     )
 
 
-def session_state_fn(gap_us: int, lateness_us: int, emit_revisions: bool = True):
+def session_state_fn(gap_us: int, lateness_us: int, emit_revisions: bool = True, late_delay_us: int = 0):
     """The state function for ``applyInPandasWithState`` (times in microseconds)."""
     delay_us = gap_us + lateness_us
 
@@ -98,7 +104,7 @@ def session_state_fn(gap_us: int, lateness_us: int, emit_revisions: bool = True)
         spark_watermark_ms = state.getCurrentWatermarkMs()
         watermark = None if spark_watermark_ms <= 0 else spark_watermark_ms * 1000 + delay_us
         sessions, next_seq = _load(state)
-        timeline = KeyTimeline(gap_us, lateness_us, sessions, next_seq)
+        timeline = KeyTimeline(gap_us, lateness_us, sessions, next_seq, late_delay=late_delay_us)
         finished = list(timeline.fire(watermark))
         if not state.hasTimedOut:
             # Arrow hands a key's rows over in bounded chunks; each chunk is folded
@@ -168,6 +174,7 @@ def session_revisions_stream(
     lateness_seconds: float = 10,
     end_marker: str | None = None,
     emit_revisions: bool = True,
+    late_delay_seconds: float = 0,
 ) -> DataFrame:
     """Streaming revisions and final rows of gap sessions per key.
 
@@ -175,14 +182,18 @@ def session_revisions_stream(
     ``revision`` rows (EARLY, ON_TIME, LATE as they happen) and ``final`` rows
     (each session once, when it can no longer change, with the timing of its
     last revision). ``end_marker`` names a boolean column that flags
-    end-of-input marker rows.
+    end-of-input marker rows. ``late_delay_seconds`` holds LATE rows back until
+    the watermark has moved that far (0: emit in the batch of the late data).
     """
     if gap_seconds <= 0:
         raise ValueError("the session gap must be positive")
     if lateness_seconds < 0:
         raise ValueError("the allowed lateness must not be negative")
+    if late_delay_seconds < 0:
+        raise ValueError("the late-firing delay must not be negative")
     gap_us = int(round(gap_seconds * MICROS))
     lateness_us = int(round(lateness_seconds * MICROS))
+    late_delay_us = int(round(late_delay_seconds * MICROS))
     delay_ms = (gap_us + lateness_us) // 1000
     marker = _col(end_marker) if end_marker else F.lit(False)
     narrow = points.select(
@@ -196,7 +207,7 @@ def session_revisions_stream(
     ).where(F.col("_t").isNotNull())
     watermarked = narrow.withWatermark("_event_time", f"{delay_ms} milliseconds")
     out = watermarked.groupBy("_key").applyInPandasWithState(
-        session_state_fn(gap_us, lateness_us, emit_revisions),
+        session_state_fn(gap_us, lateness_us, emit_revisions, late_delay_us),
         OUTPUT_SCHEMA,
         STATE_SCHEMA,
         "append",

@@ -128,3 +128,26 @@ def _window_length(window_id: str) -> int:
     start, end = window_id[1:-1].split("..")
     delta = _parse_bound(end) - _parse_bound(start)
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
+def test_late_firing_delay_holds_late_rows(spark):
+    # 0 is on time at W = 35; 2 arrives late. With a 5 s delay its LATE row waits until
+    # the watermark reaches 40, which happens only after 45 has been seen.
+    rows = [("a", 0, 0, "p"), ("z", 35, 1, "q"), ("a", 2, 2, "r"), ("z", 45, 3, "q"), ("y", 100, 4, "q")]
+    points = _points(spark, rows)
+
+    def log_of(delay):
+        revs = replay_revisions(points, late_delay_seconds=delay).where("session_id = 'a'").collect()
+        return [(r.trigger_info, r.batch_minute and r.batch_minute.minute) for r in sorted(revs, key=lambda r: r.revision_seq)]
+
+    assert log_of(0) == [("EARLY", 0), ("ON_TIME", 2), ("LATE", 2)]
+    assert log_of(5) == [("EARLY", 0), ("ON_TIME", 2), ("LATE", 4)]
+
+
+def test_late_firing_delay_does_not_change_final_rows(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        points = read_table(spark, folder, "ride_points")
+        cols = ["session_id", "window_id", "count_events", "begin_status", "end_status", "trigger_info"]
+        finals = [Counter(tuple(r) for r in replay_revisions(points, late_delay_seconds=d).where("is_final")
+                          .select(*cols).collect()) for d in (0, 7)]
+        assert finals[0] == finals[1]

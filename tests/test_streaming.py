@@ -155,3 +155,14 @@ def test_invalid_parameters_are_rejected(spark):
         except ValueError:
             continue
         raise AssertionError("accepted invalid parameters")
+
+
+def test_stream_with_late_firing_delay_equals_the_bounded_replay(spark):
+    folder = tempfile.mkdtemp(prefix="stream-")
+    _write_batches(f"{folder}/in", BATCHES)
+    log = RevisionLog(spark, f"{folder}/log")
+    jobs.start_session_branch(_stream(spark, f"{folder}/in"), log, f"{folder}/ckpt",
+                              end_marker="end_of_input", late_delay_seconds=15).awaitTermination()
+    streamed = Counter(tuple(r) for r in log.read().select(*SESSION_COLUMNS).collect())
+    replayed = replay_revisions(_batch_points(spark, BATCHES), late_delay_seconds=15).select(*SESSION_COLUMNS)
+    assert streamed == Counter(tuple(r) for r in replayed.collect())
