@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sessionstream.functions.routing import shard_of
 from sessionstream.operators import sessions, validate
+from sessionstream.plans.tables import new_database
 from sessionstream.schemas import SESSION_COLUMNS, SESSION_TABLE_COLUMNS, TRIGGER_ON_TIME
 from sessionstream.sinks.tables import ErrorTable, SessionTables
 from sessionstream.sources import read_table, spread
@@ -48,8 +49,7 @@ def backfill_tables(
 
 
 def ride_sessions_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from sessionstream.plans.tables import new_database
-
+    """Error rows and one-row-per-ride session tables from all messages, written to a new database."""
     database, _ = new_database(spark, "backfill")
     tables = SessionTables(spark, database).create_if_needed()
     errors = ErrorTable(spark, database).create_if_needed()
