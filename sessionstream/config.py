@@ -29,7 +29,14 @@ def build_session(
     builder = SparkSession.builder.master(master).appName(app_name)
     for key, value in {**SESSION_SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_partitions), **(extra or {})}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    # The session tables hold one folder per shard and day. Listing them with one
+    # task per folder (up to 10,000) costs more than reading small partitions;
+    # a few tasks per core list them in a fraction of the time.
+    listing = min(10_000, 2 * spark.sparkContext.defaultParallelism)
+    if not (extra and "spark.sql.sources.parallelPartitionDiscovery.parallelism" in extra):
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(listing))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
