@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 GRAM = 16  # characters per k-gram, a power of two
-WINDOW = 48  # k-grams per window
+WINDOW = 32  # k-grams per window
 
 
 def gram_hashes(text: str) -> np.ndarray:

@@ -16,6 +16,7 @@ from sessionstream.llm.columns import text_of
 from sessionstream.llm.exact_dedup import mark_copies
 from sessionstream.llm.line_dedup import dedup_lines
 from sessionstream.llm.mixing import plan_mix
+from sessionstream.llm.ngram_join import link_groups
 from sessionstream.llm.quality import train_quality, train_word_vectors
 from sessionstream.llm.samples import labelled_sample
 from sessionstream.llm.sharding import assign_shards, shard_of
@@ -101,3 +102,8 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_quality").alias("score"),
         (F.col("_quality") >= THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def link_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each document: all that is reachable by sharing 80% of the five-word runs."""
+    return link_groups(read(spark, folder, "documents").select("doc_id", "text"))
