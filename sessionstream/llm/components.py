@@ -17,10 +17,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     graph's size. A hub's neighbours are never gathered in one task: the smallest of them is an
     aggregate, which is joined back. Links of an id to itself, and null ids, are ignored.
     """
-    links = _distinct(links)
     state = None
+    links = links.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     while True:
-        links, now = _towards_smallest(_towards_smallest(links, larger=True), larger=False), None
+        links = checkpointed(_towards_smallest(_towards_smallest(links, larger=True), larger=False))
         now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == state:
             break
@@ -29,12 +29,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     return members.union(links.select("a", "a")).distinct()
 
 
-def _distinct(links: DataFrame) -> DataFrame:
-    """Each link once, as (smaller, larger), stored."""
-    ordered = links.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpointed(ordered.distinct())
-
-
 def _towards_smallest(links: DataFrame, larger: bool) -> DataFrame:
     """Link each id's larger (or else smaller) neighbours to the smallest of all of them and the id."""
     around = links.select(F.col("b").alias("id"), F.col("a").alias("near"))
@@ -43,7 +37,6 @@ def _towards_smallest(links: DataFrame, larger: bool) -> DataFrame:
     smallest = around.groupBy("id").agg(F.min(F.least("id", "near")).alias("smallest"))
     moved = around.join(smallest, "id")
     if larger:
-        return _distinct(moved.where(F.col("near") > F.col("id")).select(F.col("smallest").alias("a"), F.col("near").alias("b")))
-    return _distinct(
-        moved.select(F.col("smallest").alias("a"), F.col("near").alias("b")).union(smallest.select("smallest", "id"))
-    )
+        return moved.where(F.col("near") > F.col("id")).select(F.col("smallest").alias("a"), F.col("near").alias("b")).distinct()
+    handed = moved.select(F.col("smallest").alias("a"), F.col("near").alias("b")).union(smallest.select("smallest", "id"))
+    return handed.where(F.col("a") != F.col("b")).distinct()

@@ -105,41 +105,48 @@ def _postings(docs: DataFrame, frequency: np.ndarray, percent: int, filter_bits:
     context = docs.sparkSession.sparkContext
     frequency = context.broadcast(frequency)
 
-    def prefixes(batch: pa.RecordBatch, met: set[bytes]) -> list[tuple[bytes, int, np.ndarray]]:
-        """Of every set that the task has not met before."""
-        found = []
-        for text in batch.column("text").to_pylist():
-            members = shingles(text)
-            digest = xxhash.xxh3_128_digest(members.tobytes())
-            if len(members) and digest not in met:
-                met.add(digest)
-                found.append((digest, len(members), prefix(members, frequency.value, percent)))
-        return found
+    def find_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met: set[bytes] = set()  # a task sends equal sets once
+        for batch in batches:
+            found = []
+            for text in batch.column("text").to_pylist():
+                members = shingles(text)
+                digest = xxhash.xxh3_128_digest(members.tobytes())
+                if len(members) and digest not in met:
+                    met.add(digest)
+                    found.append((digest, len(members), prefix(members, frequency.value, percent).tobytes()))
+            columns = zip(*found, strict=True) if found else ([], [], [])
+            types = (pa.binary(), pa.int64(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+
+    names = ["digest", "size", "members"]
+    prefixes = checkpointed(docs.select("text").mapInArrow(find_prefixes, "digest binary, size long, members binary"))
 
     def send_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met: set[bytes] = set()
         for batch in batches:
-            yield packed_keys(np.concatenate([np.zeros(0, np.uint64), *(p for _, _, p in prefixes(batch, met))]))
+            yield packed_keys(np.frombuffer(b"".join(batch.column("members").to_pylist()), np.uint64))
 
-    shared = context.broadcast(seen_twice(docs.select("text").mapInArrow(send_keys, KEYS_SCHEMA), filter_bits))
+    shared = context.broadcast(seen_twice(prefixes.select("members").mapInArrow(send_keys, KEYS_SCHEMA), filter_bits))
 
     def send_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met: set[bytes] = set()
         for batch in batches:
-            for digest, size, members in prefixes(batch, met):
-                places = np.flatnonzero(shared.value.holds(members))
-                if len(places):
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(members[places].view(np.int64)),
-                            pa.array([digest] * len(places), pa.binary()),
-                            pa.array(np.full(len(places), size, np.int64)),
-                            pa.array(places.astype(np.int64)),
-                        ],
-                        ["member", "digest", "size", "place"],
-                    )
-
-    rows = docs.select("text").mapInArrow(send_postings, "member long, digest binary, size long, place long")
+            sets = [np.frombuffer(m, np.uint64) for m in batch.column("members").to_pylist()]
+            lengths = [len(members) for members in sets]
+            members = np.concatenate([np.zeros(0, np.uint64), *sets])
+            places = np.arange(len(members)) - np.repeat(np.cumsum([0, *lengths])[:-1], lengths)
+            held = np.flatnonzero(shared.value.holds(members))
+            owner = pa.array(np.repeat(np.arange(len(sets)), lengths)[held])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(members[held].view(np.int64)),
+                    batch.column("digest").take(owner),
+                    batch.column("size").take(owner),
+                    pa.array(places[held].astype(np.int64)),
+                ],
+                ["member", "digest", "size", "place"],
+            )
+
+    rows = prefixes.mapInArrow(send_postings, "member long, digest binary, size long, place long")
     return rows.groupBy("member", "digest").agg(F.first("size").alias("size"), F.first("place").alias("place"))
 
 
@@ -213,7 +220,10 @@ def link_groups(
             .select("other_id", F.col("group").alias("a"))
             .join(groups.select(F.col("id").alias("other_id"), F.col("group").alias("b")), "other_id")
         )
-        moved = connected_components(links.select("a", "b")).select(F.col("id").alias("group"), "component")
+        links = checkpointed(links.select("a", "b").distinct())
+        if links.isEmpty():
+            return groups
+        moved = connected_components(links).select(F.col("id").alias("group"), "component")
         joined = groups.join(moved, "group", "left").select("id", F.coalesce("component", "group").alias("group"))
         return checkpointed(joined)
 
@@ -228,7 +238,9 @@ def link_groups(
         pairs = near.groupBy("id").agg(
             F.min(F.struct(F.xxhash64("other.group", F.lit(number)), F.col("other.id").alias("other_id")))["other_id"].alias("other_id")
         )
-        groups = merged(groups, pairs)
+        before, groups = groups, merged(groups, pairs)
+        if groups is before:
+            break
 
     placed = postings.join(groups, "id")
     split = placed.groupBy("member").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
