@@ -20,6 +20,7 @@ from sessionstream.llm.ngram_join import link_groups
 from sessionstream.llm.quality import train_quality, train_word_vectors
 from sessionstream.llm.samples import labelled_sample
 from sessionstream.llm.sharding import assign_shards, shard_of
+from sessionstream.llm.suffix_dedup import remove_repeated
 from sessionstream.llm.toxicity import train_toxicity
 
 SHARDS = 40
@@ -107,3 +108,9 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 def link_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of each document: all that is reachable by sharing 80% of the five-word runs."""
     return link_groups(read(spark, folder, "documents").select("doc_id", "text"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document an earlier one already has, and the digest of what stays."""
+    cleaned = remove_repeated(read(spark, folder, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
