@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionstream.config import checkpointed
 from sessionstream.llm.columns import lower_ascii, text_of
 
+LARGE_GROUPS = 1000
+
 
 def copy_groups(df: DataFrame, text: str = "text", doc_id: str = "doc_id", salts: int = 16) -> DataFrame:
     """One row per distinct normalised text: ``text_sha256``, ``content``, ``keep_id``, ``group_size``.
@@ -26,11 +29,8 @@ def copy_groups(df: DataFrame, text: str = "text", doc_id: str = "doc_id", salts
         .groupBy("text_sha256", (F.spark_partition_id() % salts).alias("salt"), "content")
         .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     )
-    # Dealt by the digest alone, so that texts which share one are found without another shuffle.
-    return (
-        salted.repartition("text_sha256")
-        .groupBy("text_sha256", "content")
-        .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+    return salted.groupBy("text_sha256", "content").agg(
+        F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")
     )
 
 
@@ -54,14 +54,25 @@ def mark_copies(df: DataFrame, text: str = "text", doc_id: str = "doc_id", salts
     ``keep_id``, ``group_size`` and ``kept``. A null text counts as empty. A null id is
     smaller than any other. Rows that repeat both id and text are kept or dropped together.
     """
-    groups = one_text_per_digest(copy_groups(df, text, doc_id, salts))
+    groups = checkpointed(one_text_per_digest(copy_groups(df, text, doc_id, salts)))
     added = ("text_sha256", "keep_id", "group_size", "kept")
     others = [c for c in df.columns if c not in added]
     rows = df.select(*others, F.sha2(lower_ascii(text_of(text)), 256).alias("text_sha256"))
-    # The rows of a large group share one key here; adaptive execution splits such a
-    # partition, and the right side has one row per key.
+
+    # Fewer than LARGE_GROUPS groups can each hold more than that part of all rows. They go to
+    # where the rows are read, so that their rows don't meet under one key. In the other join
+    # those rows have keys that match nothing and spread them.
+    total = groups.agg(F.sum("group_size")).first()[0] or 0
+    large = groups.where(F.col("group_size") * LARGE_GROUPS > total).select(
+        F.col("text_sha256").alias("_large"), F.col("keep_id").alias("_large_keep"), F.col("group_size").alias("_large_size")
+    )
+    key = F.when(F.col("_large").isNull(), F.col("text_sha256")).otherwise(F.xxhash64(doc_id).cast("string"))
     return (
-        rows.join(groups, "text_sha256")
+        rows.join(F.broadcast(large), F.col("text_sha256") == F.col("_large"), "left")
+        .withColumn("_key", key)
+        .join(groups.withColumnRenamed("text_sha256", "_key"), "_key", "left")
+        .withColumn("keep_id", F.when(F.col("_large").isNull(), F.col("keep_id")).otherwise(F.col("_large_keep")))
+        .withColumn("group_size", F.coalesce("_large_size", "group_size"))
         .withColumn("kept", F.col(doc_id).eqNullSafe(F.col("keep_id")))
         .select(*others, *added)
     )
