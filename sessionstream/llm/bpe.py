@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 WHITE = b" \t\n\r"
+BEFORE_WHITE = re.compile(r"(?<=[^ \t\n\r])(?=[ \t\n\r])")
+LOT = 1_000_000  # characters whose fragments are held at a time
 
 
 def byte_of_sign() -> dict[str, int]:
@@ -67,15 +69,38 @@ class FragmentEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text, as little-endian unsigned 32-bit integers."""
-        cut = [self.pattern.findall(text) if self.pattern else [text] for text in texts]
-        if len(self.ids) > self.remembered:
-            self.ids.clear()
-        new = list({fragment for fragments in cut for fragment in fragments if fragment not in self.ids})
-        for start in range(0, len(new), 50_000):
-            part = new[start : start + 50_000]
+        out: list[list[bytes]] = [[] for _ in texts]
+        for lot in self.lots(texts):
+            cut = [self.pattern.findall(part) if self.pattern else [part] for _, part in lot]
+            self.learn({fragment for fragments in cut for fragment in fragments if fragment not in self.ids})
+            for (text, _), fragments in zip(lot, cut, strict=True):
+                out[text].append(b"".join(map(self.ids.__getitem__, fragments)))
+            if len(self.ids) > self.remembered:
+                self.ids.clear()
+        return [b"".join(parts) for parts in out]
+
+    def lots(self, texts: list[str]) -> Iterator[list[tuple[int, str]]]:
+        """The texts with their numbers, some at a time; long ones in parts that end at certain cuts."""
+        lot, size = [], 0
+        for number, text in enumerate(texts):
+            start = 0
+            while start < len(text):
+                found = BEFORE_WHITE.search(text, start + LOT) if self.pattern and len(text) - start > LOT else None
+                end = found.start() if found else len(text)
+                lot.append((number, text[start:end]))
+                start, size = end, size + end - start
+                if size >= LOT:
+                    yield lot
+                    lot, size = [], 0
+        yield lot
+
+    def learn(self, fragments: set[str]) -> None:
+        """Encode fragments that are not remembered."""
+        new = list(fragments)
+        for start in range(0, len(new), 10_000):
+            part = new[start : start + 10_000]
             for fragment, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
                 self.ids[fragment] = np.array(encoded.ids, "<u4").tobytes()
-        return [b"".join(map(self.ids.__getitem__, fragments)) for fragments in cut]
 
 
 def read_tokenizer(path: str) -> str:
@@ -107,7 +132,7 @@ def decode_texts(df: DataFrame, tokenizer_json: str, ids: str = "token_ids", int
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = Tokenizer.from_str(shared.value)
         for packed in batches:
-            lists = [np.frombuffer(p or b"", "<u4").tolist() for p in packed.to_pylist()]
-            yield pa.array(tokenizer.decode_batch(lists, skip_special_tokens=False), pa.string())
+            ids = (np.frombuffer(p.as_buffer(), "<u4").tolist() if p.is_valid else [] for p in packed)
+            yield pa.array([tokenizer.decode(i, skip_special_tokens=False) for i in ids], pa.string())
 
     return df.withColumn(into, F.arrow_udf(decode, "string")(F.col(ids)))
