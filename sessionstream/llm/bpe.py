@@ -59,7 +59,7 @@ def fragment_pattern(pairs: np.ndarray) -> re.Pattern | None:
 class FragmentEncoder:
     """Encodes fragments independently, each distinct one once, and concatenates their ids."""
 
-    def __init__(self, tokenizer_json: str, remembered: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, remembered: int = 200_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
