@@ -162,7 +162,7 @@ def _may_link(percent: int):
 def link_groups(
     df: DataFrame,
     percent: int = 80,
-    filter_bits: int = 1 << 30,
+    filter_bits: int = 1 << 28,
     rounds: int = 4,
     text: str = "text",
     doc_id: str = "doc_id",
@@ -178,7 +178,7 @@ def link_groups(
     any two, so pairs are found in rounds: every set is compared with one set of each round's
     choice, and what links is merged. After ``rounds`` rounds all remaining pairs between
     different components are compared, so no component is missed. ``filter_bits`` bounds what
-    tasks get to know about shared prefix members (128 MB by default, see ``seen_twice``).
+    tasks get to know about shared prefix members (32 MB by default, see ``seen_twice``).
     """
     docs = df.where(F.col(doc_id).isNotNull()).select(
         F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")
