@@ -219,7 +219,7 @@ def cut_spans(raw: bytes, starts: np.ndarray, strings: np.ndarray) -> tuple[byte
 
 
 def remove_repeated(
-    df: DataFrame, filter_bits: int = 1 << 29, text: str = "text", doc_id: str = "doc_id", into: str = "kept"
+    df: DataFrame, filter_bits: int = 1 << 28, text: str = "text", doc_id: str = "doc_id", into: str = "kept"
 ) -> DataFrame:
     """Add what stays of each text without the passages that a document with a smaller id has too.
 
