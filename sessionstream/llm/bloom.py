@@ -13,12 +13,18 @@ SLICES = 64
 KEYS_SCHEMA = "slice int, keys binary"
 
 
+def _spread(hashes: np.ndarray) -> np.ndarray:
+    """Hashes one to one, but evenly over all numbers: callers send chosen ones, such as the smallest of many."""
+    spread = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return spread ^ (spread >> np.uint64(32))
+
+
 def packed_keys(hashes: np.ndarray) -> pa.RecordBatch:
     """Hashes (uint64) that one task met, packed by slice of the filter for ``seen_twice``.
 
     A hash that occurs more than once is sent twice, which is all that matters.
     """
-    keys, counts = np.unique(hashes, return_counts=True)
+    keys, counts = np.unique(_spread(hashes), return_counts=True)
     keys = np.repeat(keys, np.minimum(counts, 2))
     ends = np.searchsorted(keys >> np.uint64(58), np.arange(SLICES + 1))
     found = [(i, keys[ends[i] : ends[i + 1]].tobytes()) for i in range(SLICES) if ends[i] < ends[i + 1]]
@@ -45,6 +51,8 @@ class HashFilter:
             self.bits[start : start + self.slice_bits // 8] = np.frombuffer(zlib.decompress(packed), np.uint8)
 
     def holds(self, hashes: np.ndarray) -> np.ndarray:
+        """Which of the hashes the filter lets through."""
+        hashes = _spread(hashes)
         start = (hashes >> np.uint64(58)) * np.uint64(self.slice_bits)
         held = np.ones(len(hashes), bool)
         for place in _places(hashes, self.slice_bits):

@@ -1,7 +1,7 @@
 """Link documents whose word n-grams overlap by a given share, and group what is linked.
 
 The set of a document holds its distinct runs of five words. Two sets that overlap enough share
-one of their rarest members, so only those few (the prefix) are used to find pairs, and only if a
+some of their rarest members, so only those few (the prefix) are used to find pairs, and only if a
 second document may have them too. Pairs whose sizes, or places in the prefix, already rule out
 enough overlap are dropped; the rest are compared once.
 """
@@ -23,6 +23,7 @@ from sessionstream.llm.tables import TABLE_SCHEMA, summed_table, table_rows
 
 WORDS = 5
 FREQUENCIES = 1 << 20
+SHARED = 4  # prefix members that two documents must share to be compared
 _FACTORS = np.random.default_rng(5).integers(0, 1 << 63, WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -49,13 +50,15 @@ def least_overlap(size: int, percent: int) -> int:
 
 
 def prefix(members: np.ndarray, frequency: np.ndarray, percent: int) -> np.ndarray:
-    """The rarest members, in order: as many as it takes for any linked set to have one of them among its own.
+    """The rarest members, in order: as many as it takes for any linked set to have SHARED of them among its own.
+
+    (Or as many as the two share at all, if that is less.)
 
     Any order that is the same for all documents gives every link. This one goes by how often a
     member's slot of the frequency table was counted, then by hash.
     """
     order = np.argsort(frequency[members >> np.uint64(44)], kind="stable")
-    return members[order[: len(members) - least_overlap(len(members), percent) + 1]]
+    return members[order[: len(members) - least_overlap(len(members), percent) + SHARED]]
 
 
 def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -150,10 +153,14 @@ def _postings(docs: DataFrame, frequency: np.ndarray, percent: int, filter_bits:
     return rows.groupBy("member", "digest").agg(F.first("size").alias("size"), F.first("place").alias("place"))
 
 
+def _needed(percent: int):
+    """How many members two linked sets share, at least."""
+    return F.ceil((F.col("size") + F.col("other.size")) * percent / (100 + percent))
+
+
 def _may_link(percent: int):
     """Whether two postings of one member leave room for enough overlap, by size and by place."""
-    size, other = F.col("size"), F.col("other.size")
-    least = F.ceil((size + other) * percent / (100 + percent))
+    size, other, least = F.col("size"), F.col("other.size"), _needed(percent)
     before = F.least("place", "other.place")
     after = F.least(size - F.col("place"), other - F.col("other.place"))
     return (F.least(size, other) * 100 >= F.greatest(size, other) * percent) & (before + after >= least)
@@ -190,15 +197,17 @@ def link_groups(
     )
     several = postings.groupBy("member").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     postings = checkpointed(postings.join(several.select("member"), "member"))
+    enough = F.count(F.lit(1)) >= F.least(F.lit(SHARED), F.ceil(F.first("size") * percent / 100))
+    wanted = checkpointed(postings.groupBy("id").agg(enough.alias("enough")).where("enough").select("id"))
+    postings = postings.join(wanted, "id")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             packed = [shingles(t).tobytes() for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], ["id", "members"])
 
-    wanted = postings.select(F.col("id").alias("doc_id")).distinct()
     members = checkpointed(
-        docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(pack, "id long, members binary")
+        docs.join(wanted.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(pack, "id long, members binary")
     )
 
     def compare(lefts: pa.Array, rights: pa.Array) -> pa.Array:
@@ -207,6 +216,13 @@ def link_groups(
 
     link_udf = F.arrow_udf(compare, "boolean")
 
+    def shared_enough(found: DataFrame) -> DataFrame:
+        """``(id, other_id, shared)`` of pairs that were found by enough members."""
+        counted = found.groupBy("id", F.col("other.id").alias("other_id")).agg(
+            F.count(F.lit(1)).alias("shared"), F.min(_needed(percent)).alias("needed")
+        )
+        return counted.where(F.col("shared") >= F.least(F.lit(SHARED), F.col("needed")))
+
     def merged(groups: DataFrame, pairs: DataFrame) -> DataFrame:
         """``groups`` after comparing ``pairs`` (id, other_id) and joining the groups of those that link."""
         found = (
@@ -227,17 +243,15 @@ def link_groups(
         joined = groups.join(moved, "group", "left").select("id", F.coalesce("component", "group").alias("group"))
         return checkpointed(joined)
 
-    groups = checkpointed(wanted.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("group")))
+    groups = checkpointed(wanted.select("id", F.col("id").alias("group")))
     as_other = F.struct("id", "group", "size", "place")
     for number in range(rounds):
         placed = postings.join(groups, "id")
         # One set of each member's, another one each round, is what the others are compared with.
         drawn = F.struct(F.xxhash64("group", F.lit(number)).alias("draw"), as_other.alias("set"))
         chosen = placed.groupBy("member").agg(F.min(drawn)["set"].alias("other"))
-        near = placed.join(chosen, "member").where((F.col("group") != F.col("other.group")) & _may_link(percent))
-        pairs = near.groupBy("id").agg(
-            F.min(F.struct(F.xxhash64("other.group", F.lit(number)), F.col("other.id").alias("other_id")))["other_id"].alias("other_id")
-        )
+        near = shared_enough(placed.join(chosen, "member").where((F.col("group") != F.col("other.group")) & _may_link(percent)))
+        pairs = near.groupBy("id").agg(F.max_by("other_id", F.struct("shared", "other_id")).alias("other_id"))
         before, groups = groups, merged(groups, pairs)
         if groups is before:
             break
@@ -247,7 +261,7 @@ def link_groups(
     placed = placed.join(split.select("member"), "member")
     others = placed.select("member", as_other.alias("other"))
     rest = placed.join(others, "member").where((F.col("group") < F.col("other.group")) & _may_link(percent))
-    groups = merged(groups, rest.select("id", F.col("other.id").alias("other_id")).distinct())
+    groups = merged(groups, shared_enough(rest).select("id", "other_id"))
 
     named = sets.join(groups, "id", "left").select("digest", F.coalesce("group", "id").alias("component_id"))
     found = described.join(named, "digest", "left").select(
