@@ -170,7 +170,7 @@ def link_groups(
     df: DataFrame,
     percent: int = 80,
     filter_bits: int = 1 << 28,
-    rounds: int = 4,
+    rounds: int = 2,
     text: str = "text",
     doc_id: str = "doc_id",
 ) -> DataFrame:
@@ -201,14 +201,21 @@ def link_groups(
     wanted = checkpointed(postings.groupBy("id").agg(enough.alias("enough")).where("enough").select("id"))
     postings = postings.join(wanted, "id")
 
+    # Sets are only made where a filter of the wanted ids lets a document through, so no text moves.
+    def send_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield packed_keys(np.repeat(batch.column("id").to_numpy().view(np.uint64), 2))
+
+    compared = df.sparkSession.sparkContext.broadcast(seen_twice(wanted.mapInArrow(send_ids, KEYS_SCHEMA), filter_bits >> 3))
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [shingles(t).tobytes() for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], ["id", "members"])
+            ids = batch.column("doc_id")
+            rows = np.flatnonzero(compared.value.holds(ids.to_numpy().view(np.uint64)))
+            packed = [shingles(batch.column("text")[row].as_py()).tobytes() for row in rows.tolist()]
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), pa.array(packed, pa.binary())], ["id", "members"])
 
-    members = checkpointed(
-        docs.join(wanted.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(pack, "id long, members binary")
-    )
+    members = checkpointed(docs.mapInArrow(pack, "id long, members binary"))
 
     def compare(lefts: pa.Array, rights: pa.Array) -> pa.Array:
         pairs = zip(lefts.to_pylist(), rights.to_pylist(), strict=True)
