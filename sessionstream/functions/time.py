@@ -11,10 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 date-time with 'T', seconds, an optional 1-9 digit fraction and an
-# offset (Z, +hh:mm or -hh:mm). Anything else is not an instant.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+# offset (Z, +hh:mm or -hh:mm). Anything else is not an instant, nor is one with a line feed after it.
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
 # An event-time attribute made only of decimal digits is epoch milliseconds.
-EPOCH_MILLIS_PATTERN = r"^[0-9]+$"
+EPOCH_MILLIS_PATTERN = r"^[0-9]+\z"
 # 9999-12-31T23:59:59.999Z, the last instant a Spark timestamp can hold.
 MAX_EPOCH_MILLIS = 253402300799999
 

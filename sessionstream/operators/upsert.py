@@ -114,6 +114,12 @@ def merge_versions(store: DataFrame, changes: DataFrame) -> DataFrame:
     ).select(*SESSION_TABLE_COLUMNS)
 
 
+def merge_stored(store: DataFrame) -> DataFrame:
+    """One row per stored session id: where ids repeat, the winner by version, on the earliest stored day."""
+    none = store.limit(0).withColumns({"change_seq": F.lit(0), "arrival_time": F.lit(None).cast("timestamp")})
+    return merge_versions(store, none)
+
+
 def ingest_partitions(store: DataFrame, changes: DataFrame) -> DataFrame:
     """Shard and ingestion day of each revised id: its earliest stored day, else its first arrival day."""
     ids = changes.groupBy("session_id").agg(F.min("arrival_time").alias("_first_arrival"))

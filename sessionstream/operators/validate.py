@@ -172,8 +172,10 @@ def typed_events(messages: DataFrame, carry: tuple[str, ...] = ("message_id",))
         elif kind == "int":
             cols.append(F.expr(f"variant_get({f}, '$', 'int')").alias(name))
         elif kind == "double":
-            # The number's own text, read as a double, is the nearest double to it.
-            cols.append(F.expr(f"to_json({f})").cast("double").alias(name))
+            # A number that the parser kept as a double is taken as it is, also when it is too large
+            # for one. Of any other number, its own text, read as a double, is the nearest double.
+            number = F.when(F.expr(f"schema_of_variant({f})") == "DOUBLE", F.expr(f"try_variant_get({f}, '$', 'double')"))
+            cols.append(number.otherwise(F.expr(f"to_json({f})").try_cast("double")).alias(name))
         else:
             cols.append(parse_iso_instant(F.expr(f"variant_get({f}, '$', 'string')")).alias(name))
     cols.append(F.col(_EVENT_TIME))

@@ -30,7 +30,7 @@ def backfill_tables(
     run_date: dt.date,
     gap_seconds: float = GAP_SECONDS,
 ) -> None:
-    """Write error rows for invalid messages and replace session rows by version."""
+    """Write error rows for invalid messages, and upsert session rows: a stored higher version stays."""
     errors.append(validate.error_records(messages), load_id=f"backfill-{run_date.isoformat()}")
     events = validate.typed_events(messages)
     summaries = sessions.session_summaries(
@@ -45,7 +45,7 @@ def backfill_tables(
     records = sessions.session_records(summaries, trigger=TRIGGER_ON_TIME)
     kept = sessions.keep_one_per_key(records, key="session_id").select(*SESSION_COLUMNS)
     rows = kept.withColumn("shard", shard_of("session_id")).withColumn("ingest_date", F.lit(run_date))
-    tables.replace_all(rows.select(*SESSION_TABLE_COLUMNS))
+    tables.upsert(rows.withColumns({"change_seq": F.lit(0), "arrival_time": F.lit(run_date).cast("timestamp")}))
 
 
 def ride_sessions_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionstream.config import work_folder
 from sessionstream.functions.time import utc_hour
 from sessionstream.operators import revisions
 from sessionstream.schemas import SESSION_COLUMNS
@@ -24,20 +25,28 @@ def revision_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def accumulating_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every revision: EARLY rows for open sessions, ON_TIME at the watermark, LATE within lateness."""
-    return revision_log(spark, tables_dir).select(*LOG_COLUMNS)
+    """Every revision: EARLY rows for open sessions, ON_TIME at the watermark, LATE within lateness.
+
+    The log is written with one folder per batch, named by its minute in epoch milliseconds
+    (``final`` for what the end of the input releases), and read back.
+    """
+    log = revision_log(spark, tables_dir).select(*LOG_COLUMNS)
+    folder = work_folder(spark, "revision_log")
+    batch = F.coalesce(F.unix_millis("batch_minute").cast("string"), F.lit("final"))
+    log.withColumn("batch", batch).repartition("batch").write.partitionBy("batch").parquet(folder)
+    return spark.read.schema(log.schema).parquet(folder)
 
 
 def early_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return accumulating_revisions(spark, tables_dir).where(F.col("trigger_info") == "EARLY")
+    return revision_log(spark, tables_dir).select(*LOG_COLUMNS).where(F.col("trigger_info") == "EARLY")
 
 
 def on_time_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return accumulating_revisions(spark, tables_dir).where(F.col("trigger_info") == "ON_TIME")
+    return revision_log(spark, tables_dir).select(*LOG_COLUMNS).where(F.col("trigger_info") == "ON_TIME")
 
 
 def late_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return accumulating_revisions(spark, tables_dir).where(F.col("trigger_info") == "LATE")
+    return revision_log(spark, tables_dir).select(*LOG_COLUMNS).where(F.col("trigger_info") == "LATE")
 
 
 def sessionize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +56,7 @@ def sessionize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revision_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revisions and distinct sessions per UTC hour of the batch and timing label."""
-    log = accumulating_revisions(spark, tables_dir)
+    log = revision_log(spark, tables_dir).select(*LOG_COLUMNS)
     per_session = log.groupBy(
         utc_hour("batch_minute").alias("hour"), "trigger_info", "session_id", "window_id"
     ).agg(F.count(F.lit(1)).alias("_n"))

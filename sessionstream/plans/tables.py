@@ -77,9 +77,9 @@ def latest_by_version(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply the revisions onto tables holding the stored rows; log them first."""
+    """Apply the revisions onto tables holding the current row of each stored id; log them first."""
     database, folder = new_database(spark, "upsert")
-    tables = load_session_tables(spark, _store(spark, tables_dir), database)
+    tables = load_session_tables(spark, upsert.merge_stored(_store(spark, tables_dir)), database)
     changes = _changes(spark, tables_dir)
     RevisionLog(spark, f"{folder}/revision_log").write(changes, batch_id=0)
     tables.upsert(changes)
@@ -100,8 +100,9 @@ def rebuild_from_revision_log(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def partition_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shard and ingestion day of each revised id; the upserted tables are partitioned by that day."""
-    return upsert.ingest_partitions(_store(spark, tables_dir), _changes(spark, tables_dir))
+    """Shard and ingestion day of each revised id, as the upserted tables hold them."""
+    ids = _changes(spark, tables_dir).select("session_id").distinct()
+    return upsert_sessions(spark, tables_dir).join(ids, "session_id").select("session_id", "shard", "ingest_date")
 
 
 def cluster_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:

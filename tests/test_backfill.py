@@ -7,7 +7,13 @@ import json
 
 import brute_force as bf
 
-from sessionstream.plans.backfill import ride_sessions_backfill
+from pyspark.sql import functions as F
+
+from sessionstream.functions.routing import shard_of
+from sessionstream.operators.validate import typed_events
+from sessionstream.plans.backfill import backfill_tables, ride_sessions_backfill
+from sessionstream.plans.tables import new_database
+from sessionstream.sinks.tables import ErrorTable, SessionTables
 from sessionstream.sources import read_table
 
 GAP = 30_000_000
@@ -51,3 +57,14 @@ def test_backfill_keeps_the_biggest_session_per_ride(spark, small_dir):
     rows = ride_sessions_backfill(spark, small_dir).collect()
     assert {r.trigger_info for r in rows} == {"ON_TIME"}
     assert len({r.ingest_date for r in rows}) == 1
+
+
+def test_backfill_keeps_a_stored_higher_version(spark, small_dir):
+    database, _ = new_database(spark, "test_backfill")
+    tables, errors = SessionTables(spark, database).create_if_needed(), ErrorTable(spark, database).create_if_needed()
+    stored = read_table(spark, small_dir, "session_store").limit(1).withColumn("count_events", F.lit(1_000_000))
+    messages = read_table(spark, small_dir, "ride_messages")
+    ride = typed_events(messages).first().ride_id
+    tables.replace_all(stored.withColumn("session_id", F.lit(ride)).withColumn("shard", shard_of("session_id")))
+    backfill_tables(messages, tables, errors, dt.date(2026, 3, 9))
+    assert [r.count_events for r in tables.read().where(F.col("session_id") == ride).collect()] == [1_000_000]

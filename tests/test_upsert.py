@@ -138,3 +138,10 @@ def test_ingest_partitions_keep_first_day(spark, medium_dir):
     got = {r.session_id: (r.shard, r.ingest_date) for r in upsert.ingest_partitions(store, changes).collect()}
     merged = {r.session_id: (r.shard, r.ingest_date) for r in upsert.merge_versions(store, changes).collect()}
     assert all(merged[k] == v for k, v in got.items())
+
+
+def test_upserted_tables_have_one_row_per_id_where_stored_ids_repeat(spark, odd_dir):
+    store = read_table(spark, odd_dir, "session_store")
+    changes = read_table(spark, odd_dir, "session_changes")
+    got = [tuple(r) for r in table_jobs.upsert_sessions(spark, odd_dir).collect()]
+    assert_same_rows(got, _expected_upsert(store.collect(), changes.collect()))

@@ -161,3 +161,18 @@ def test_outputs_partition_the_input(spark, odd_dir):
         F.countDistinct(F.col("error_code").isNull()).alias("sides")
     )
     assert sides.where("sides > 1").count() == 0
+
+
+def test_too_large_numbers_and_trailing_line_feeds_do_not_stop_the_job(spark):
+    """Payloads made up for this test: a number beyond a double's range, and times followed by a line feed."""
+    good = (
+        '{"ride_id": "r", "point_idx": 1, "latitude": 1e400, "longitude": 2.5, "timestamp": "2026-03-08T00:00:00Z",'
+        ' "meter_reading": 1, "meter_increment": 0.1, "ride_status": "enroute", "passenger_count": 1}'
+    )
+    late = good.replace('00:00Z"', '00:00Z\\n"')
+    rows = [(1, "2026-03-08T00:00:00Z", good), (2, "2026-03-08T00:00:00Z\n", good), (3, "1772928000000\n", good), (4, "2026-03-08T00:00:00Z", late)]
+    messages = spark.createDataFrame(rows, "message_id bigint, ts string, value string")
+    codes = {r.message_id: r.error_code for r in validate.validate_messages(messages).collect()}
+    assert codes == {1: None, 2: "bad_event_time", 3: "bad_event_time", 4: "bad_timestamp:timestamp"}
+    [event] = validate.typed_events(messages).collect()
+    assert event.latitude == float("inf") and event.meter_reading == 1.0
