@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +64,8 @@ class FragmentEncoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.pattern = fragment_pattern(joined_pairs(tokenizer_json))
+        special = [t for t in json.loads(tokenizer_json).get("added_tokens", []) if t["special"] and not t["normalized"]]
+        self.separator = special[0] if special and self.pattern else None
         self.ids: dict[str, bytes] = {}
         self.remembered = remembered
 
@@ -99,8 +101,28 @@ class FragmentEncoder:
         new = list(fragments)
         for start in range(0, len(new), 10_000):
             part = new[start : start + 10_000]
-            for fragment, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.ids[fragment] = np.array(encoded.ids, "<u4").tobytes()
+            self.ids.update(zip(part, self.encoded_together(part) or self.encoded_singly(part), strict=True))
+
+    def encoded_together(self, fragments: list[str]) -> list[bytes] | None:
+        """The ids of fragments that are encoded as one text, with a special token between any two.
+
+        That takes half the time of as many calls. ``None`` if the special tokens found would not be just those put in.
+        """
+        if self.separator is None:
+            return None
+        joined, between = self.separator["content"].join(fragments), len(fragments) - 1
+        if joined.count(self.separator["content"]) != between:
+            return None
+        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(ids == self.separator["id"])
+        if len(ends) != between:
+            return None
+        packed, starts = ids.tobytes(), [0, *(4 * ends + 4).tolist()]
+        return [packed[a:b] for a, b in zip(starts, [*(4 * ends).tolist(), len(packed)], strict=True)]
+
+    def encoded_singly(self, fragments: list[str]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast(fragments, add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
 
 def read_tokenizer(path: str) -> str:
@@ -125,6 +147,12 @@ def encode_texts(df: DataFrame, tokenizer_json: str, text: str = "text", into: s
     return df.withColumn(into, F.arrow_udf(encode, "binary")(F.col(text)))
 
 
+def decoded(tokenizer: Tokenizer, packed: Iterable[bytes]) -> pa.Array:
+    """The text of each document's packed token ids, special tokens included."""
+    ids = (np.frombuffer(p, "<u4").tolist() for p in packed)
+    return pa.array([tokenizer.decode(i, skip_special_tokens=False) for i in ids], pa.string())
+
+
 def decode_texts(df: DataFrame, tokenizer_json: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
     """Add the text that the tokenizer gives for packed token ids, special tokens included. Null counts as no ids."""
     shared = df.sparkSession.sparkContext.broadcast(tokenizer_json)
@@ -132,7 +160,22 @@ def decode_texts(df: DataFrame, tokenizer_json: str, ids: str = "token_ids", int
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = Tokenizer.from_str(shared.value)
         for packed in batches:
-            ids = (np.frombuffer(p.as_buffer(), "<u4").tolist() if p.is_valid else [] for p in packed)
-            yield pa.array([tokenizer.decode(i, skip_special_tokens=False) for i in ids], pa.string())
+            yield decoded(tokenizer, (p or b"" for p in packed.to_pylist()))
 
     return df.withColumn(into, F.arrow_udf(decode, "string")(F.col(ids)))
+
+
+def encode_and_decode(
+    df: DataFrame, tokenizer_json: str, text: str = "text", ids: str = "token_ids", into: str = "decoded"
+) -> DataFrame:
+    """Add what ``encode_texts`` and ``decode_texts`` add, in one step with one tokenizer for each core."""
+    shared = df.sparkSession.sparkContext.broadcast(tokenizer_json)
+
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = FragmentEncoder(shared.value)
+        for texts in batches:
+            packed = encoder.encode([t or "" for t in texts.to_pylist()])
+            yield pa.StructArray.from_arrays([pa.array(packed, pa.binary()), decoded(encoder.tokenizer, packed)], ["ids", "text"])
+
+    coded = df.withColumn("_coded", F.arrow_udf(both, "ids binary, text string")(F.col(text)))
+    return coded.withColumns({ids: F.col("_coded.ids"), into: F.col("_coded.text")}).drop("_coded")

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionstream.llm.bpe import decode_texts, encode_texts, read_tokenizer
+from sessionstream.llm.bpe import encode_and_decode, read_tokenizer
 from sessionstream.llm.columns import text_of
 from sessionstream.llm.exact_dedup import mark_copies
 from sessionstream.llm.line_dedup import dedup_lines
@@ -54,8 +54,7 @@ def dedup_document_lines(spark: SparkSession, folder: str) -> DataFrame:
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The number of tokens of each document, and digests of its token ids and of the text decoded from them."""
     tokenizer = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    encoded = encode_texts(read(spark, folder, "documents").select("doc_id", "text"), tokenizer)
-    return decode_texts(encoded, tokenizer).select(
+    return encode_and_decode(read(spark, folder, "documents").select("doc_id", "text"), tokenizer).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

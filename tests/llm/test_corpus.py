@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sessionstream.llm.bpe import decode_texts, encode_texts, read_tokenizer
+from sessionstream.llm.bpe import decode_texts, encode_and_decode, encode_texts, read_tokenizer
 from sessionstream.llm.components import connected_components
 from sessionstream.llm.exact_dedup import mark_copies, one_text_per_digest
 from sessionstream.llm.fingerprints import GRAM, WINDOW, fingerprint, likeness, winnow
@@ -113,6 +113,8 @@ def test_fragments_encode_like_whole_texts(spark, file):
         ids = tokenizer.encode(r.text or "", add_special_tokens=False).ids
         assert np.frombuffer(bytes(r.token_ids), "<u4").tolist() == ids
         assert r.decoded == tokenizer.decode(ids, skip_special_tokens=False)
+    apart = decode_texts(encode_texts(rows, tokenizer_json), tokenizer_json).collect()
+    assert encode_and_decode(rows, tokenizer_json).collect() == apart
 
 
 def test_near_copies_are_grouped_as_by_comparing_all_pairs(docs):
