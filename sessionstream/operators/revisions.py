@@ -69,7 +69,7 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _check(gap_seconds: float, lateness_seconds: float) -> tuple[int, int]:
+def checked_micros(gap_seconds: float, lateness_seconds: float) -> tuple[int, int]:
     if gap_seconds <= 0:
         raise ValueError("the session gap must be positive")
     if lateness_seconds < 0:
@@ -234,7 +234,7 @@ def replay_revisions(
     revision as it finally stands) and ``revision_seq`` (emission order within
     the key).
     """
-    gap_us, lateness_us = _check(gap_seconds, lateness_seconds)
+    gap_us, lateness_us = checked_micros(gap_seconds, lateness_seconds)
     inputs = replay_inputs(points, key, window_time, payload_time, order, status, arrival, batch_seconds)
     # One row per arrival batch, read twice below: materialized once instead of
     # scanning the input again for each use.
@@ -291,7 +291,7 @@ def arrival_status(
     (``open``: no watermark or below ``t + gap``; ``late``: ``t + gap <= W <
     t + gap + lateness``; ``expired``: ``t + gap + lateness <= W``).
     """
-    gap_us, lateness_us = _check(gap_seconds, lateness_seconds)
+    gap_us, lateness_us = checked_micros(gap_seconds, lateness_seconds)
     batch_us = int(round(batch_seconds * MICROS))
     arrival_us = F.unix_micros(F.col(arrival))
     rows = points.withColumn("_t", F.unix_micros(F.col(window_time))).withColumn(

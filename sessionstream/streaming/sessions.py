@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
 from sessionstream.functions.time import format_window_id
-from sessionstream.operators.session_state import KeyTimeline, LiveSession, merge_pieces, pieces_from_rows
+from sessionstream.operators.session_state import KeyTimeline, LiveSession, Revision, merge_pieces, pieces_from_rows
 from sessionstream.operators.sessions import MICROS
 
 KIND_REVISION = "revision"
@@ -63,7 +63,7 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _load(state: GroupState) -> tuple[list[LiveSession], int]:
+def load_sessions(state: GroupState) -> tuple[list[LiveSession], int]:
     if not state.exists:
         return [], 0
     (starts, stops, counts, f_t, f_o, f_s, l_t, l_o, l_s, triggers, dues, next_seq) = state.get
@@ -76,7 +76,7 @@ def _load(state: GroupState) -> tuple[list[LiveSession], int]:
     return sessions, int(next_seq)
 
 
-def _save(state: GroupState, timeline: KeyTimeline) -> None:
+def save_sessions(state: GroupState, timeline: KeyTimeline) -> None:
     live = timeline.live
     state.update(
         (
@@ -103,7 +103,7 @@ def session_state_fn(gap_us: int, lateness_us: int, emit_revisions: bool = True,
     def advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         spark_watermark_ms = state.getCurrentWatermarkMs()
         watermark = None if spark_watermark_ms <= 0 else spark_watermark_ms * 1000 + delay_us
-        sessions, next_seq = _load(state)
+        sessions, next_seq = load_sessions(state)
         timeline = KeyTimeline(gap_us, lateness_us, sessions, next_seq, late_delay=late_delay_us)
         finished = list(timeline.fire(watermark))
         if not state.hasTimedOut:
@@ -122,29 +122,26 @@ def session_state_fn(gap_us: int, lateness_us: int, emit_revisions: bool = True,
                 lasts = [(-pt, o, s) for pt, o, s in firsts]
                 pieces = merge_pieces(pieces + pieces_from_rows(times, firsts, lasts, gap_us), gap_us)
             timeline.add(pieces, watermark, None)
-        out = []
-        if emit_revisions:
-            out += [
-                (r.start, r.end, r.count, r.first, r.last, r.trigger, KIND_REVISION, r.seq)
-                for r in timeline.revisions
-            ]
-        out += [
-            (f.start, f.end(gap_us), f.count, f.first, f.last, f.trigger, KIND_FINAL, -1) for f in finished
-        ]
         if timeline.live:
-            _save(state, timeline)
+            save_sessions(state, timeline)
             deadline = timeline.next_deadline()
             timeout_ms = math.ceil((deadline - delay_us) / 1000) - 1
             state.setTimeoutTimestamp(max(timeout_ms, spark_watermark_ms, 1))
         elif state.exists:
             state.remove()
-        if out:
-            yield _frame(key[0], out)
+        frame = output_frame(key[0], timeline.revisions if emit_revisions else [], finished, gap_us)
+        if frame is not None:
+            yield frame
 
     return advance
 
 
-def _frame(key, out: list[tuple]) -> pd.DataFrame:
+def output_frame(key, revisions: list[Revision], finished: list[LiveSession], gap_us: int) -> pd.DataFrame | None:
+    """One key's revisions and final rows, if any."""
+    out = [(r.start, r.end, r.count, r.first, r.last, r.trigger, KIND_REVISION, r.seq) for r in revisions]
+    out += [(f.start, f.end(gap_us), f.count, f.first, f.last, f.trigger, KIND_FINAL, -1) for f in finished]
+    if not out:
+        return None
     start, end, count, first, last, trigger, kind, seq = zip(*out)
     return pd.DataFrame(
         {
@@ -213,6 +210,11 @@ def session_revisions_stream(
         "append",
         "EventTimeTimeout",
     )
+    return session_rows(out)
+
+
+def session_rows(out: DataFrame) -> DataFrame:
+    """The state function's output with the session columns and ``kind``."""
     return out.select(
         "session_id",
         F.timestamp_micros("_f_t").alias("begin_timestamp"),
