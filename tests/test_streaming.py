@@ -9,15 +9,18 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from sessionstream.operators.revisions import replay_revisions
-from sessionstream.operators.validate import error_records
+from sessionstream.operators.upsert import merge_versions
+from sessionstream.operators.validate import error_records, typed_events
 from sessionstream.plans.tables import new_database
-from sessionstream.schemas import MESSAGE_SCHEMA, SESSION_COLUMNS
-from sessionstream.sinks.tables import ErrorTable, RevisionLog
-from sessionstream.sources import read_message_stream, read_table_stream
+from sessionstream.schemas import MESSAGE_SCHEMA, SESSION_COLUMNS, SESSION_TABLE_SCHEMA
+from sessionstream.sinks.tables import ErrorTable, RevisionLog, SessionTables
+from sessionstream.sources import read_message_stream, read_table, read_table_stream
 from sessionstream.streaming import jobs
+from sessionstream.streaming.minutes import end_input, minute_revisions, read_pieces, start_minute_pieces
 from sessionstream.streaming.sessions import session_revisions_stream
 
 UTC = dt.timezone.utc
@@ -166,3 +169,38 @@ def test_stream_with_late_firing_delay_equals_the_bounded_replay(spark):
     streamed = Counter(tuple(r) for r in log.read().select(*SESSION_COLUMNS).collect())
     replayed = replay_revisions(_batch_points(spark, BATCHES), late_delay_seconds=15).select(*SESSION_COLUMNS)
     assert streamed == Counter(tuple(r) for r in replayed.collect())
+
+
+@pytest.mark.parametrize("minutes", [1, 5])
+def test_minutes_keep_their_watermarks_in_any_micro_batch(spark, minutes):
+    """Also across a stop after the second minute, and for a ride in the year 9999."""
+    folder = tempfile.mkdtemp(prefix="minutes-")
+    batches = BATCHES[:-1] + [BATCHES[-1] + [("e", 251_600_000_000, "pickup")]]
+    log = RevisionLog(spark, f"{folder}/log")
+    for part, first in ((batches[:2], 0), (batches[2:], 2)):
+        _write_batches(f"{folder}/in", part, first=first, marker=False)
+        points = read_table_stream(spark, f"{folder}/in", POINT_DDL, files_per_batch=minutes)
+        start_minute_pieces(points, f"{folder}/pieces", f"{folder}/ckpt/pieces").awaitTermination()
+        if first:
+            end_input(spark, f"{folder}/pieces")
+        sessions = minute_revisions(read_pieces(spark, f"{folder}/pieces"))
+        jobs.start_revision_log(sessions, log, f"{folder}/ckpt/sessions", state_partitions=2).awaitTermination()
+    streamed = Counter(tuple(r) for r in log.read().select(*SESSION_COLUMNS).collect())
+    replayed = replay_revisions(_batch_points(spark, batches)).select(*SESSION_COLUMNS)
+    assert streamed == Counter(tuple(r) for r in replayed.collect())
+
+
+def test_whole_job_goes_on_after_a_stop(spark, small_dir):
+    database, folder = new_database(spark, "whole_job")
+    errors, tables = ErrorTable(spark, database).create_if_needed(), SessionTables(spark, database).create_if_needed()
+    messages = read_table(spark, small_dir, "ride_messages")
+    first = F.col("publish_time") < F.lit(dt.datetime(2026, 3, 8, tzinfo=UTC))
+    for name, part, ended in (("first", messages.where(first), False), ("rest", messages.where(~first), True)):
+        part.coalesce(1).write.parquet(f"{folder}/in/{name}")
+        jobs.catch_up(read_message_stream(spark, f"{folder}/in"), errors, tables, folder, ended=ended, state_partitions=2)
+    columns = SESSION_COLUMNS + ["shard"]
+    revisions = replay_revisions(typed_events(messages, carry=("message_id", "publish_time")), window_time="event_time")
+    changes = revisions.select(F.lit(0).cast("long").alias("change_seq"), *SESSION_COLUMNS, F.current_timestamp().alias("arrival_time"))
+    expected = merge_versions(spark.createDataFrame([], SESSION_TABLE_SCHEMA), changes).select(*columns)
+    assert sorted(map(repr, tables.read().select(*columns).collect())) == sorted(map(repr, expected.collect()))
+    assert errors.read().count() == error_records(messages).count() > 0
