@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from sessionstream.config import checkpointed
 from sessionstream.llm.bloom import KEYS_SCHEMA, packed_keys, seen_twice
 from sessionstream.llm.components import connected_components
+from sessionstream.llm.stored import stored_by
 from sessionstream.llm.tables import TABLE_SCHEMA, summed_table, table_rows
 
 WORDS = 5
@@ -153,6 +154,12 @@ def _postings(docs: DataFrame, frequency: np.ndarray, percent: int, filter_bits:
     return rows.groupBy("member", "digest").agg(F.first("size").alias("size"), F.first("place").alias("place"))
 
 
+def _of_several(postings: DataFrame, holder: str) -> DataFrame:
+    """The postings of members that more than one ``holder`` has."""
+    held = postings.groupBy("member").agg(F.min(holder).alias("low"), F.max(holder).alias("high"))
+    return postings.join(held.where("low < high").select("member"), "member")
+
+
 def _needed(percent: int):
     """How many members two linked sets share, at least."""
     return F.ceil((F.col("size") + F.col("other.size")) * percent / (100 + percent))
@@ -195,8 +202,7 @@ def link_groups(
     postings = checkpointed(
         _postings(docs, frequency, percent, filter_bits).join(sets, "digest").select("member", "id", "size", "place")
     )
-    several = postings.groupBy("member").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    postings = checkpointed(postings.join(several.select("member"), "member"))
+    postings = checkpointed(_of_several(postings, "id"))
     enough = F.count(F.lit(1)) >= F.least(F.lit(SHARED), F.ceil(F.first("size") * percent / 100))
     wanted = checkpointed(postings.groupBy("id").agg(enough.alias("enough")).where("enough").select("id"))
     postings = postings.join(wanted, "id")
@@ -215,8 +221,6 @@ def link_groups(
             packed = [shingles(batch.column("text")[row].as_py()).tobytes() for row in rows.tolist()]
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), pa.array(packed, pa.binary())], ["id", "members"])
 
-    members = checkpointed(docs.mapInArrow(pack, "id long, members binary"))
-
     def compare(lefts: pa.Array, rights: pa.Array) -> pa.Array:
         pairs = zip(lefts.to_pylist(), rights.to_pylist(), strict=True)
         return pa.array([linked(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), percent) for a, b in pairs], pa.bool_())
@@ -230,7 +234,7 @@ def link_groups(
         )
         return counted.where(F.col("shared") >= F.least(F.lit(SHARED), F.col("needed")))
 
-    def merged(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+    def merged(groups: DataFrame, pairs: DataFrame, members: DataFrame) -> DataFrame:
         """``groups`` after comparing ``pairs`` (id, other_id) and joining the groups of those that link."""
         found = (
             pairs.join(members.withColumnRenamed("members", "left"), "id")
@@ -252,23 +256,23 @@ def link_groups(
 
     groups = checkpointed(wanted.select("id", F.col("id").alias("group")))
     as_other = F.struct("id", "group", "size", "place")
-    for number in range(rounds):
+    with stored_by(docs.mapInArrow(pack, "id long, members binary"), "id") as members:
+        for number in range(rounds):
+            placed = postings.join(groups, "id")
+            # One set of each member's, another one each round, is what the others are compared with.
+            drawn = F.struct(F.xxhash64("group", F.lit(number)).alias("draw"), as_other.alias("set"))
+            chosen = placed.groupBy("member").agg(F.min(drawn)["set"].alias("other"))
+            near = shared_enough(placed.join(chosen, "member").where((F.col("group") != F.col("other.group")) & _may_link(percent)))
+            pairs = near.groupBy("id").agg(F.max_by("other_id", F.struct("shared", "other_id")).alias("other_id"))
+            before, groups = groups, merged(groups, pairs, members)
+            if groups is before:
+                break
+
         placed = postings.join(groups, "id")
-        # One set of each member's, another one each round, is what the others are compared with.
-        drawn = F.struct(F.xxhash64("group", F.lit(number)).alias("draw"), as_other.alias("set"))
-        chosen = placed.groupBy("member").agg(F.min(drawn)["set"].alias("other"))
-        near = shared_enough(placed.join(chosen, "member").where((F.col("group") != F.col("other.group")) & _may_link(percent)))
-        pairs = near.groupBy("id").agg(F.max_by("other_id", F.struct("shared", "other_id")).alias("other_id"))
-        before, groups = groups, merged(groups, pairs)
-        if groups is before:
-            break
-
-    placed = postings.join(groups, "id")
-    split = placed.groupBy("member").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    placed = placed.join(split.select("member"), "member")
-    others = placed.select("member", as_other.alias("other"))
-    rest = placed.join(others, "member").where((F.col("group") < F.col("other.group")) & _may_link(percent))
-    groups = merged(groups, shared_enough(rest).select("id", "other_id"))
+        placed = _of_several(placed, "group")
+        others = placed.select("member", as_other.alias("other"))
+        rest = placed.join(others, "member").where((F.col("group") < F.col("other.group")) & _may_link(percent))
+        groups = merged(groups, shared_enough(rest).select("id", "other_id"), members)
 
     named = sets.join(groups, "id", "left").select("digest", F.coalesce("group", "id").alias("component_id"))
     found = described.join(named, "digest", "left").select(
