@@ -205,7 +205,6 @@ def link_groups(
     postings = checkpointed(_of_several(postings, "id"))
     enough = F.count(F.lit(1)) >= F.least(F.lit(SHARED), F.ceil(F.first("size") * percent / 100))
     wanted = checkpointed(postings.groupBy("id").agg(enough.alias("enough")).where("enough").select("id"))
-    postings = postings.join(wanted, "id")
 
     # Sets are only made where a filter of the wanted ids lets a document through, so no text moves.
     def send_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,7 +255,10 @@ def link_groups(
 
     groups = checkpointed(wanted.select("id", F.col("id").alias("group")))
     as_other = F.struct("id", "group", "size", "place")
-    with stored_by(docs.mapInArrow(pack, "id long, members binary"), "id") as members:
+    with (
+        stored_by(docs.mapInArrow(pack, "id long, members binary"), "id") as members,
+        stored_by(postings.join(wanted, "id"), "id") as postings,
+    ):
         for number in range(rounds):
             placed = postings.join(groups, "id")
             # One set of each member's, another one each round, is what the others are compared with.
