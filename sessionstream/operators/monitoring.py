@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sessionstream.functions.time import utc_date, utc_hour
 from sessionstream.operators.sessions import is_partial
 from sessionstream.operators.upsert import current_rows
-from sessionstream.operators.validate import with_error_code
+from sessionstream.operators.validate import rows_where, with_error_code
 from sessionstream.schemas import TERMINAL_STATUS
 
 # percentile_approx accuracy: rank error at most 1/accuracy = 0.0001.
@@ -36,6 +36,27 @@ def error_codes_by_hour(messages: DataFrame) -> DataFrame:
     )
 
 
+def error_payloads(messages: DataFrame) -> DataFrame:
+    """Every rejected payload per UTC publish hour and error code: how often, and when first and last.
+
+    Copies of a message count in ``row_count`` and once in ``messages``. A null message id is no message.
+    """
+    checked = with_error_code(messages)
+    columns = [F.col(c) for c in ("error_code", "message_id", "publish_time")]
+    columns += [utc_hour("publish_time").alias("hour"), F.col("value").alias("input_data")]
+    rejected = rows_where(checked, F.col("error_code").isNotNull(), columns)
+    payload = ["hour", "error_code", "input_data"]
+    per_message = rejected.groupBy(*payload, "message_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("publish_time").alias("_first"), F.max("publish_time").alias("_last")
+    )
+    return per_message.groupBy(*payload).agg(
+        F.sum("_rows").alias("row_count"),
+        F.count("message_id").alias("messages"),
+        F.min("_first").alias("first_seen"),
+        F.max("_last").alias("last_seen"),
+    )
+
+
 def clock_skew(typed: DataFrame) -> DataFrame:
     """Valid messages whose event-time attribute and payload time differ, once per message id."""
     skewed = typed.where(F.col("event_time") != F.col("timestamp")).select(

@@ -72,6 +72,11 @@ def error_codes_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.error_codes_by_hour(_messages(spark, tables_dir))
 
 
+def error_payload_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rejected payloads of each hour and error code, in full, to find out what publishers send wrong."""
+    return monitoring.error_payloads(_messages(spark, tables_dir))
+
+
 def clock_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.clock_skew(validate.typed_events(_messages(spark, tables_dir)))
 

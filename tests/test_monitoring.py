@@ -35,6 +35,18 @@ def test_error_codes_by_hour(spark, medium_dir):
     assert got == {k: (n, per_hour[k[0]], n / per_hour[k[0]]) for k, n in per_code.items()}
 
 
+def test_every_rejected_payload_is_listed(spark, odd_dir):
+    expected = defaultdict(list)
+    for r in read_table(spark, odd_dir, "ride_messages").collect():
+        code, at = bf.error_code(r.value, r.ts), bf.utc_micros(r.publish_time)
+        if code:
+            expected[(_floor(at, HOUR), code, r.value)].append((at, r.message_id))
+    got = {(bf.utc_micros(r.hour), r.error_code, r.input_data):
+           (r.row_count, r.messages, bf.utc_micros(r.first_seen), bf.utc_micros(r.last_seen))
+           for r in message_jobs.error_payload_samples(spark, odd_dir).collect()}
+    assert got == {k: (len(v), len({i for _, i in v}), min(v)[0], max(v)[0]) for k, v in expected.items()}
+
+
 def test_redelivery_report(spark, odd_dir):
     rows = read_table(spark, odd_dir, "ride_messages").collect()
     ids_by_pair = defaultdict(set)
