@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sessionstream.config import checkpointed
 from sessionstream.llm.bloom import KEYS_SCHEMA, packed_keys, seen_twice
 from sessionstream.llm.components import connected_components
-from sessionstream.llm.stored import stored_by
+from sessionstream.llm.stored import stored
 from sessionstream.llm.tables import TABLE_SCHEMA, summed_table, table_rows
 
 WORDS = 5
@@ -104,10 +104,9 @@ def _describe(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
     return both.where(F.col("slice").isNull()).select("doc_id", "size", "digest"), frequency
 
 
-def _postings(docs: DataFrame, frequency: np.ndarray, percent: int, filter_bits: int) -> DataFrame:
-    """``(member, digest, size, place)`` for the prefix members that more than one set may have."""
-    context = docs.sparkSession.sparkContext
-    frequency = context.broadcast(frequency)
+def _prefixes(docs: DataFrame, frequency: np.ndarray, percent: int) -> DataFrame:
+    """``(digest, size, members)``: the packed prefix of every set."""
+    frequency = docs.sparkSession.sparkContext.broadcast(frequency)
 
     def find_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[bytes] = set()  # a task sends equal sets once
@@ -124,13 +123,18 @@ def _postings(docs: DataFrame, frequency: np.ndarray, percent: int, filter_bits:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
     names = ["digest", "size", "members"]
-    prefixes = checkpointed(docs.select("text").mapInArrow(find_prefixes, "digest binary, size long, members binary"))
+    return docs.select("text").mapInArrow(find_prefixes, "digest binary, size long, members binary")
+
+
+def _postings(prefixes: DataFrame, filter_bits: int) -> DataFrame:
+    """``(member, digest, size, place)`` for the prefix members that more than one set may have."""
 
     def send_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield packed_keys(np.frombuffer(b"".join(batch.column("members").to_pylist()), np.uint64))
 
-    shared = context.broadcast(seen_twice(prefixes.select("members").mapInArrow(send_keys, KEYS_SCHEMA), filter_bits))
+    keys = prefixes.select("members").mapInArrow(send_keys, KEYS_SCHEMA)
+    shared = prefixes.sparkSession.sparkContext.broadcast(seen_twice(keys, filter_bits))
 
     def send_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,10 +203,11 @@ def link_groups(
     )
     described, frequency = _describe(docs)
     sets = described.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("doc_id").alias("id"))
-    postings = checkpointed(
-        _postings(docs, frequency, percent, filter_bits).join(sets, "digest").select("member", "id", "size", "place")
-    )
-    postings = checkpointed(_of_several(postings, "id"))
+    with (
+        stored(_prefixes(docs, frequency, percent)) as prefixes,
+        stored(_postings(prefixes, filter_bits).join(sets, "digest").select("member", "id", "size", "place")) as found,
+    ):
+        postings = checkpointed(_of_several(found, "id"))
     enough = F.count(F.lit(1)) >= F.least(F.lit(SHARED), F.ceil(F.first("size") * percent / 100))
     wanted = checkpointed(postings.groupBy("id").agg(enough.alias("enough")).where("enough").select("id"))
 
@@ -256,8 +261,8 @@ def link_groups(
     groups = checkpointed(wanted.select("id", F.col("id").alias("group")))
     as_other = F.struct("id", "group", "size", "place")
     with (
-        stored_by(docs.mapInArrow(pack, "id long, members binary"), "id") as members,
-        stored_by(postings.join(wanted, "id"), "id") as postings,
+        stored(docs.mapInArrow(pack, "id long, members binary"), "id") as members,
+        stored(postings.join(wanted, "id"), "id") as postings,
     ):
         for number in range(rounds):
             placed = postings.join(groups, "id")

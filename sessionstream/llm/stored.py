@@ -1,4 +1,4 @@
-"""Tables that one run of an operator stores by key, joins several times and then drops."""
+"""Tables that one run of an operator stores, reads several times and then drops."""
 
 from __future__ import annotations
 
@@ -12,18 +12,24 @@ from sessionstream.config import work_folder
 
 
 @contextmanager
-def stored_by(df: DataFrame, key: str) -> Iterator[DataFrame]:
-    """``df``, stored in as many buckets of ``key`` as a shuffle has partitions, until the block ends.
+def stored(df: DataFrame, key: str | None = None) -> Iterator[DataFrame]:
+    """``df``, stored until the block ends, when its files go at once.
 
-    Joins on ``key`` read the buckets as they are, so the rows are shuffled once, however many
-    joins follow. The table lives in a database of its own in the shared folder. What the block
-    computes from it has to be stored before the block ends.
+    With a ``key`` it has as many buckets as a shuffle has partitions. Joins on the key read them as
+    they are, so the rows are shuffled once, however many joins follow. The table lives in a database
+    of its own in the shared folder. What the block computes from it has to be stored before the
+    block ends.
     """
     spark = df.sparkSession
-    database, buckets = f"stored_{uuid.uuid4().hex[:12]}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    database = f"stored_{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE DATABASE {database} LOCATION '{work_folder(spark, 'stored')}'")
     try:
-        df.repartition(buckets, key).write.bucketBy(buckets, key).saveAsTable(f"{database}.by_key", format="parquet")
-        yield spark.table(f"{database}.by_key")
+        if key:
+            buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            writer = df.repartition(buckets, key).write.bucketBy(buckets, key)
+        else:
+            writer = df.write
+        writer.saveAsTable(f"{database}.rows", format="parquet")
+        yield spark.table(f"{database}.rows")
     finally:
         spark.sql(f"DROP DATABASE {database} CASCADE")
