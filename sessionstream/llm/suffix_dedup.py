@@ -3,6 +3,7 @@
 Equal strings of ``LENGTH`` bytes also agree on where their smallest k-gram hash lies. So texts
 are cut into short pieces by that k-gram, the anchor, and pieces meet by their anchor: every string
 lies whole in one piece, and equal strings meet. Only anchors that may occur in two documents are sent.
+An anchor with very many different pieces would fill a task, so its strings meet one by one instead.
 """
 
 from __future__ import annotations
@@ -15,13 +16,24 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionstream.llm.bloom import KEYS_SCHEMA, packed_keys, seen_twice
+from sessionstream.llm.bloom import KEYS_SCHEMA, HashFilter, packed_keys, seen_twice
 from sessionstream.llm.bwt import repeated, transform
 
 LENGTH = 50  # bytes that two documents must share in a row
 GRAM = 16  # bytes of an anchor, a power of two
 MERGED_BYTES = 1 << 16  # text that is merged at a time, if no single anchor has more
 SHARDS = 2
+COUNTED = 256  # sampled pieces by which a crowded anchor is told
+
+
+def gram_hashes(raw: bytes) -> np.ndarray:
+    """Hashes of all runs of ``GRAM`` bytes."""
+    hashes, width = np.frombuffer(raw, np.uint8).astype(np.uint64) + np.uint64(1), 1
+    while width < GRAM:
+        hashes = hashes[:-width] * np.uint64(pow(0x9E3779B97F4A7C15, width, 1 << 64)) + hashes[width:]
+        width *= 2
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ (hashes >> np.uint64(29))
 
 
 def anchored_pieces(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -31,12 +43,7 @@ def anchored_pieces(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """
     if len(raw) < LENGTH:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    hashes, width = np.frombuffer(raw, np.uint8).astype(np.uint64) + np.uint64(1), 1
-    while width < GRAM:
-        hashes = hashes[:-width] * np.uint64(pow(0x9E3779B97F4A7C15, width, 1 << 64)) + hashes[width:]
-        width *= 2
-    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    hashes ^= hashes >> np.uint64(29)
+    hashes = gram_hashes(raw)
 
     # The upper half of a hash and the distance from the end, so that the rightmost of equal ones wins.
     half = np.uint64(0xFFFFFFFF)
@@ -52,6 +59,59 @@ def anchored_pieces(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes[(half - (lowest[first] & half)).astype(np.int64)], first, last
 
 
+def crowded_anchors(docs: DataFrame, crowd: int) -> np.ndarray:
+    """Anchors with more than about ``crowd`` different pieces in all texts, sorted.
+
+    They are told from a sample of the different pieces, drawn by content, so copies count once.
+    A wrong guess near the bound changes where strings meet, never what is found.
+    """
+    every = max(1, crowd // COUNTED)
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(np.zeros(0, np.uint64),) * 2]
+            for raw in (t.encode() for t in batch.column("text").to_pylist()):
+                anchors, first, last = anchored_pieces(raw)
+                if len(anchors):
+                    sums = np.append(np.uint64(0), np.cumsum(gram_hashes(raw)))
+                    marks = sums[last + LENGTH - GRAM + 1] - sums[first]
+                    drawn = (marks >> np.uint64(20)) % np.uint64(every) == 0
+                    found.append((anchors[drawn], marks[drawn]))
+            columns = [pa.array(np.concatenate(c).view(np.int64)) for c in zip(*found, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, ["anchor", "mark"])
+
+    pieces = docs.select("text").mapInArrow(sample, "anchor long, mark long").distinct()
+    crowded = pieces.groupBy("anchor").count().where(F.col("count") > crowd // every).select("anchor").collect()
+    return np.sort(np.array([r.anchor for r in crowded], np.int64).view(np.uint64))
+
+
+def suspects(batch: pa.RecordBatch, shared: HashFilter, crowded: np.ndarray) -> tuple[list[bytes], list[np.ndarray]]:
+    """The batch's pieces whose anchors may repeat: their bytes, and anchors, digests, rows and starts.
+
+    Pieces of crowded anchors come as single strings, each under an anchor of its own that
+    follows from the string. So equal ones still meet, and different ones go to many tasks.
+    """
+    pieces, found = [], [(np.zeros(0, np.uint64), np.zeros(0, bool), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for row, text in enumerate(batch.column("text").to_pylist()):
+        raw = text.encode()
+        anchors, first, last = anchored_pieces(raw)
+        held = np.flatnonzero(shared.holds(anchors))
+        anchors, first, last = anchors[held], first[held], last[held]
+        single = np.isin(anchors, crowded)
+        if single.any():
+            parts = np.where(single, last - first + 1, 1)
+            offset = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+            anchors, single, first, last = (np.repeat(c, parts) for c in (anchors, single, first, last))
+            first = first + offset
+            last = np.where(single, first, last)
+        pieces += [raw[a : b + LENGTH] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
+        found.append((anchors, single, np.full(len(first), row), first))
+    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(pieces))
+    anchors, single, rows, starts = (np.concatenate(c) for c in zip(*found, strict=True))
+    anchors = np.where(single, anchors ^ digests, anchors)
+    return pieces, [anchors.view(np.int64), digests.view(np.int64), rows, starts]
+
+
 def first_owners(pieces: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
     """For every string in every piece, the smallest owner of a piece that holds it.
 
@@ -74,6 +134,17 @@ def first_owners(pieces: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
     return [found[end - size : end - LENGTH + 1] for end, size in zip(ends, sizes, strict=True)]
 
 
+def _each_once(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The batch, sorted by anchor and digest, with equal pieces as one row."""
+    anchors, digests, firsts, lasts = (batch.column(c).to_numpy() for c in ("anchor", "digest", "first", "last"))
+    begins = np.flatnonzero(np.append(True, (anchors[1:] != anchors[:-1]) | (digests[1:] != digests[:-1])))
+    if len(begins) >= len(anchors):
+        return batch
+    ends = [pa.array(np.minimum.reduceat(firsts, begins)), pa.array(np.maximum.reduceat(lasts, begins))]
+    kept = batch.take(pa.array(begins))
+    return pa.RecordBatch.from_arrays([*kept.columns[:3], *ends], kept.schema.names)
+
+
 def _resolve(anchors: np.ndarray, digests: np.ndarray, pieces: pa.Array, firsts: np.ndarray, lasts: np.ndarray):
     """Rows ``anchor, digest, skip, strings, owner``: runs of strings in a piece with the same first owner.
 
@@ -107,7 +178,7 @@ def _resolve(anchors: np.ndarray, digests: np.ndarray, pieces: pa.Array, firsts:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "digest", "skip", "strings", "owner"])
 
 
-def repeated_spans(docs: DataFrame, filter_bits: int) -> DataFrame:
+def repeated_spans(docs: DataFrame, filter_bits: int, crowd: int) -> DataFrame:
     """``(doc_id, form, start, strings, owner)``: runs of strings in a text that document ``owner`` has too, and first.
 
     ``docs`` has ``doc_id`` (long), ``text`` and ``form``, which tells texts with the same id apart.
@@ -121,23 +192,11 @@ def repeated_spans(docs: DataFrame, filter_bits: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(
         seen_twice(docs.select("text").mapInArrow(send_keys, KEYS_SCHEMA), filter_bits)
     )
-
-    def suspects(batch: pa.RecordBatch) -> tuple[list[bytes], list[np.ndarray]]:
-        """The batch's pieces whose anchors may repeat: their bytes, and anchors, digests, rows and starts."""
-        pieces, found = [], []
-        for row, text in enumerate(batch.column("text").to_pylist()):
-            raw = text.encode()
-            anchors, first, last = anchored_pieces(raw)
-            held = np.flatnonzero(shared.value.holds(anchors))
-            pieces += [raw[a : b + LENGTH] for a, b in zip(first[held].tolist(), last[held].tolist(), strict=True)]
-            found.append((anchors[held].view(np.int64), np.full(len(held), row), first[held]))
-        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(pieces)).view(np.int64)
-        anchors, rows, starts = (np.concatenate([np.zeros(0, np.int64), *c]) for c in zip(*found, strict=True)) if found else [digests] * 3
-        return pieces, [anchors, digests, rows, starts]
+    crowded = docs.sparkSession.sparkContext.broadcast(crowded_anchors(docs, crowd))
 
     def send_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pieces, (anchors, digests, rows, _) = suspects(batch)
+            pieces, (anchors, digests, rows, _) = suspects(batch, shared.value, crowded.value)
             if not pieces:
                 continue
             # Equal pieces are sent once, with the smallest and the largest id that has them.
@@ -160,7 +219,7 @@ def repeated_spans(docs: DataFrame, filter_bits: int) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: pa.Table | None = None
         for batch in batches:
-            table = pa.Table.from_batches([batch])
+            table = pa.Table.from_batches([_each_once(batch)])
             waiting = table if waiting is None else pa.concat_tables([waiting, table])
             anchors = waiting.column("anchor").to_numpy()
             starts = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
@@ -187,13 +246,13 @@ def repeated_spans(docs: DataFrame, filter_bits: int) -> DataFrame:
         docs.select("doc_id", "text")
         .mapInArrow(send_pieces, "anchor long, digest long, piece binary, first long, last long")
         .repartition("anchor")
-        .sortWithinPartitions("anchor")
+        .sortWithinPartitions("anchor", "digest")
         .mapInArrow(merge, "anchor long, digest long, skip long, strings long, owner long")
     )
 
     def send_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, (anchors, digests, rows, starts) = suspects(batch)
+            _, (anchors, digests, rows, starts) = suspects(batch, shared.value, crowded.value)
             rows = pa.array(rows)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchors), pa.array(digests), batch.column("doc_id").take(rows), batch.column("form").take(rows), pa.array(starts)],
@@ -219,7 +278,12 @@ def cut_spans(raw: bytes, starts: np.ndarray, strings: np.ndarray) -> tuple[byte
 
 
 def remove_repeated(
-    df: DataFrame, filter_bits: int = 1 << 28, text: str = "text", doc_id: str = "doc_id", into: str = "kept"
+    df: DataFrame,
+    filter_bits: int = 1 << 28,
+    text: str = "text",
+    doc_id: str = "doc_id",
+    into: str = "kept",
+    crowd: int = 1 << 14,
 ) -> DataFrame:
     """Add what stays of each text without the passages that a document with a smaller id has too.
 
@@ -227,13 +291,14 @@ def remove_repeated(
     a smaller id. Strings are judged on the texts as given and never reach across documents. Adds
     ``kept`` (binary: a cut can fall within a character), ``n_bytes``, ``n_removed`` and ``n_spans``.
     A null text counts as empty. Rows that share an id lose nothing to each other. Rows without id
-    stay whole and take nothing from others.
+    stay whole and take nothing from others. ``crowd`` bounds how many different pieces of text
+    around one run of bytes are compared in one task.
     """
     docs = df.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull()).select(
         F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.hash(text).alias("form")
     )
     spans = (
-        repeated_spans(docs, filter_bits)
+        repeated_spans(docs, filter_bits, crowd)
         .groupBy(F.col("doc_id").alias("_id"), F.col("form").alias("_form"))
         .agg(F.collect_list(F.struct(F.col("start").cast("int").alias("start"), F.col("strings").cast("int").alias("strings"))).alias("_spans"))
         .select("_id", "_form", F.col("_spans.start").alias("_starts"), F.col("_spans.strings").alias("_strings"))

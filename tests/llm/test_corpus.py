@@ -5,12 +5,15 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from sessionstream.llm.bloom import packed_keys, seen_twice
 from sessionstream.llm.bpe import decode_texts, encode_and_decode, encode_texts, read_tokenizer
 from sessionstream.llm.components import connected_components
 from sessionstream.llm.exact_dedup import mark_copies, one_text_per_digest
@@ -20,7 +23,7 @@ from sessionstream.llm.mixing import mix_sources, plan_mix
 from sessionstream.llm.ngram_join import link_groups
 from sessionstream.llm.quality import train_quality, train_word_vectors
 from sessionstream.llm.sharding import assign_shards
-from sessionstream.llm.suffix_dedup import remove_repeated
+from sessionstream.llm.suffix_dedup import anchored_pieces, crowded_anchors, remove_repeated, suspects
 from sessionstream.llm.toxicity import train_toxicity
 
 BITS = 1 << 16
@@ -158,9 +161,11 @@ def test_targets_stop_at_three_times_a_source(spark):
     assert got == pytest.approx({"a": 30, "b": 980 * 2 / 3, "c": 980 / 3})
 
 
-def test_passages_of_earlier_documents_go(docs):
+@pytest.mark.parametrize("crowd", [2, 1 << 14])
+def test_passages_of_earlier_documents_go(docs, crowd):
     seen: set[bytes] = set()
-    got = {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in remove_repeated(docs, filter_bits=BITS).collect() if r.doc_id is not None}
+    cleaned = remove_repeated(docs, filter_bits=BITS, crowd=crowd)
+    got = {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in cleaned.collect() if r.doc_id is not None}
     for i, t in sorted(with_id()):
         raw = t.encode()
         strings = [raw[k : k + 50] for k in range(len(raw) - 49)]
@@ -174,6 +179,21 @@ def test_passages_of_earlier_documents_go(docs):
     assert remove_repeated(docs.limit(0), filter_bits=BITS).count() == 0
 
 
+def test_a_passage_after_many_different_texts_does_not_meet_in_one_task(spark):
+    passage = " ".join(words(1, 40))
+    rows = pa.table({"text": [" ".join(words(i, 20)) + passage for i in range(100, 400)]})
+    batch = rows.to_batches()[0]
+    keys = [packed_keys(np.concatenate([anchored_pieces(t.encode())[0] for t in batch.column("text").to_pylist()]))]
+    shared = seen_twice(spark.createDataFrame(pa.Table.from_batches(keys)), BITS)
+
+    def most(crowded):
+        _, (anchors, digests, _, _) = suspects(batch, shared, crowded)
+        return max(Counter(a for a, _ in set(zip(anchors.tolist(), digests.tolist(), strict=True))).values())
+
+    assert most(np.zeros(0, np.uint64)) > 100
+    assert most(crowded_anchors(spark.createDataFrame(rows), 20)) <= 20
+
+
 def test_fingerprints_find_shared_passages(docs):
     left, right = " ".join(words(1, 80)), " ".join(words(2, 80))
     shared = " ".join(words(3, 40))[: GRAM + WINDOW - 1]
