@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,12 +46,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: floa
     )
 
 
-def _counted(df, weights, max_repeats, offset, text, doc_id, source, splits) -> DataFrame:
+def _counted(df, weights, max_repeats, seed, text, doc_id, source, splits) -> DataFrame:
     """``df`` with ``_size``, ``_source_size``, ``_target`` and ``_copies`` (see ``plan_mix``)."""
-    if not 0 <= offset < 1:
-        raise ValueError("offset must be in [0, 1)")
     if not weights or min(weights) <= 0:
         raise ValueError("weights must be positive")
+    offset = random.Random(seed).random()
     name = F.struct(F.col(source).isNull().alias("none"), F.coalesce(F.col(source), F.lit("")).alias("name"))
     # Eight length classes for each doubling of the length.
     length_class = F.floor(F.log2(F.col("_size") + F.lit(1)) * 8)
@@ -85,7 +85,7 @@ def plan_mix(
     df: DataFrame,
     weights: Sequence[float],
     max_repeats: int = 3,
-    offset: float = 0.5,
+    seed: int = 0,
     text: str = "text",
     doc_id: str = "doc_id",
     source: str = "source",
@@ -94,17 +94,18 @@ def plan_mix(
     """Add how often each document is taken: ``size`` (words), ``source_size``, ``target``, ``copies``, ``taken``.
 
     Within a source every document expects ``target / source_size`` copies. Those are summed
-    up along the source's documents, from ``offset`` on (drawn at random from [0, 1), or fixed
-    to repeat a mix), and a document is taken once for each whole number that its share of the
-    sum crosses. Documents run from short to long, so that each size is taken at the same rate
-    and the words taken come close to the target. ``taken`` is ``size * copies``.
+    up along the source's documents, from an offset on that ``seed`` draws from [0, 1), and a
+    document is taken once for each whole number that its share of the sum crosses. So over all
+    seeds every document is taken as often as expected, and the same seed repeats a mix.
+    Documents run from short to long, so that each size is taken at the same rate and the words
+    taken come close to the target. ``taken`` is ``size * copies``.
 
     The place of a document in its source is its place within a block plus the documents in
     earlier blocks. A block holds one of ``splits`` parts of a source's documents of about the
     same length, so no task sorts a whole source. A null source is a source of its own. A null
     or empty text has size 0 and takes part like any other.
     """
-    planned = _counted(df, weights, max_repeats, offset, text, doc_id, source, splits)
+    planned = _counted(df, weights, max_repeats, seed, text, doc_id, source, splits)
     added = ("size", "source_size", "target", "copies", "taken")
     return planned.select(
         *[c for c in df.columns if c not in added],
@@ -120,13 +121,13 @@ def mix_sources(
     df: DataFrame,
     weights: Sequence[float],
     max_repeats: int = 3,
-    offset: float = 0.5,
+    seed: int = 0,
     text: str = "text",
     doc_id: str = "doc_id",
     source: str = "source",
     splits: int = 64,
 ) -> DataFrame:
     """The mixed documents: each row as often as ``plan_mix`` takes it, with the columns of ``df``."""
-    planned = _counted(df, weights, max_repeats, offset, text, doc_id, source, splits)
+    planned = _counted(df, weights, max_repeats, seed, text, doc_id, source, splits)
     taken = planned.where(F.col("_copies") > 0)
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*df.columns)

@@ -155,6 +155,12 @@ def test_mix_comes_near_its_targets(spark):
     assert plan_mix(frame.limit(0), [1]).count() == 0
 
 
+def test_a_lone_document_above_its_target_is_in_some_mixes(spark):
+    frame = spark.createDataFrame([(1, "w " * 100, "a"), *[(i, "w " * 10, "b") for i in range(2, 12)]], "doc_id long, text string, source string")
+    mixes = [{r.doc_id: r.copies for r in plan_mix(frame, [1, 4], seed=seed).collect()} for seed in (*range(8), 0)]
+    assert {m[1] for m in mixes} == {0, 1} and mixes[0] == mixes[-1]
+
+
 def test_targets_stop_at_three_times_a_source(spark):
     rows = [(1, "w " * 10, "a"), (2, "w " * 500, "b"), (3, "w " * 500, "c")]
     got = {r.source: r.target for r in plan_mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), [5, 2, 1]).collect()}
