@@ -2,7 +2,7 @@
 
 Documents of poor quality go, then lines that many documents share, then near copies. What is
 left is mixed by source and encoded. Every stage takes ``(spark, docs, folder)``, where ``docs``
-is what the stage before it kept, and ``folder`` holds the ``labels`` table.
+is what the stage before it kept, read from its files, and ``folder`` holds the ``labels`` table.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionstream.config import work_folder
+from sessionstream.config import checkpointed, work_folder
 from sessionstream.llm.bpe import encode_texts, read_tokenizer
 from sessionstream.llm.line_dedup import dedup_lines
 from sessionstream.llm.mixing import mix_sources
@@ -30,10 +30,30 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return dedup_lines(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a number for each row that follows from its file and its place there.
+
+    So it is the same however often, and in whatever tasks, the files are read.
+    """
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    files = sorted(r["_file"] for r in placed.select("_file").distinct().collect())
+    starts = spark.createDataFrame([(file, i << 40) for i, file in enumerate(files)], "_file string, _start long")
+    return placed.join(F.broadcast(starts), "_file").select(*docs.columns, (F.col("_start") + F.col("_place")).alias("_row"))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and documents without id."""
-    copies = link_groups(docs.select("doc_id", "text")).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near copies, the one with the smallest id, and all rows without id.
+
+    Rows are told apart by their place, not their id: of repeated rows one stays, and different
+    texts that share an id are judged each on its own. Texts without words are copies of nothing.
+    """
+    rows = numbered(spark, docs)
+    known = rows.where(F.col("doc_id").isNotNull())
+    groups = link_groups(known.select("_row", "text"), doc_id="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    groups = checkpointed(groups.join(known.select("_row", "doc_id"), "_row"))
+    kept = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row"))["_row"].alias("_row"))
+    copies = groups.select("_row").join(kept, "_row", "left_anti")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_copies
 from sessionstream.llm.bloom import packed_keys, seen_twice
 from sessionstream.llm.bpe import decode_texts, encode_and_decode, encode_texts, read_tokenizer
 from sessionstream.llm.components import connected_components
@@ -137,6 +138,14 @@ def test_near_copies_are_grouped_as_by_comparing_all_pairs(docs):
     assert link_groups(docs.limit(0), filter_bits=BITS).count() == 0
 
 
+def test_near_copies_are_dropped_by_row(spark, tmp_path):
+    first, other, third = (" ".join(words(i, 100)) for i in (1, 2, 3))
+    rows = [(1, first), (2, first + " end"), (2, other), (3, third), (3, third), (3, third), (None, first), (4, other), (5, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{tmp_path}/docs")
+    kept = drop_near_copies(spark, spark.read.parquet(f"{tmp_path}/docs"), str(tmp_path)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, first), (2, other), (3, third), (None, first), (5, None)], key=str)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
