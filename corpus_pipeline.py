@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionstream.config import checkpointed, work_folder
-from sessionstream.llm.bpe import encode_texts, read_tokenizer
+from sessionstream.llm.bpe import encode_and_decode, read_tokenizer
 from sessionstream.llm.line_dedup import dedup_lines
 from sessionstream.llm.mixing import mix_sources
 from sessionstream.llm.ngram_join import link_groups
@@ -62,10 +62,16 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Give each document's token ids, packed as little-endian unsigned 32-bit integers."""
+    """Give each document's token ids, packed as little-endian unsigned 32-bit integers, and the digest of what they decode to."""
     tokenizer = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    encoded = encode_texts(docs, tokenizer)
-    return encoded.select("doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids")
+    return encode_and_decode(docs, tokenizer).select(
+        "doc_id",
+        "lang",
+        "source",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        "token_ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
@@ -73,7 +79,7 @@ STAGES = [
     ("line dedup", drop_repeated_lines),
     ("near-copy removal", drop_near_copies),
     ("source mixing", mix),
-    ("BPE encoding", encode),
+    ("BPE encoding and decoding", encode),
 ]
 
 

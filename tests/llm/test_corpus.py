@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corpus_pipeline import drop_near_copies
+from corpus_pipeline import drop_near_copies, encode
 from sessionstream.llm.bloom import packed_keys, seen_twice
 from sessionstream.llm.bpe import decode_texts, encode_and_decode, encode_texts, read_tokenizer
 from sessionstream.llm.components import connected_components
@@ -121,6 +121,14 @@ def test_fragments_encode_like_whole_texts(spark, file):
     assert encode_and_decode(rows, tokenizer_json).collect() == apart
 
 
+def test_encoded_documents_tell_what_they_decode_to(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rows = spark.createDataFrame([(1, "One two,  three!", "en", "a"), (2, None, "en", "a")], "doc_id long, text string, lang string, source string")
+    for r in encode(spark, rows, "").collect():
+        text = tokenizer.decode(np.frombuffer(bytes(r.token_ids), "<u4").tolist(), skip_special_tokens=False)
+        assert r.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest() and (r.n_tokens > 0) == (r.doc_id == 1)
+
+
 def test_near_copies_are_grouped_as_by_comparing_all_pairs(docs):
     sets = {}
     for i, t in with_id():
