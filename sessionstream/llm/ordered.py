@@ -21,7 +21,7 @@ def in_blocks(rows: DataFrame, *order: str) -> DataFrame:
 def numbered(rows: DataFrame, key: str, *order: str) -> DataFrame:
     """``rows`` with ``place``, from 1, within the rows of their ``key``, and ``places``, how many those are.
 
-    Nulls come first. A place is the row's place in its block plus the key's rows in earlier
+    Nulls come first; rows without a key are left out. A place is the row's place in its block plus the key's rows in earlier
     blocks, so a key with a third of all rows is spread over many tasks.
     """
     blocked = in_blocks(rows, key, *order)

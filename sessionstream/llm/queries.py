@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionstream.llm.bpe import encode_and_decode, read_tokenizer
+from sessionstream.llm.collocations import collocations
 from sessionstream.llm.columns import text_of
 from sessionstream.llm.exact_dedup import mark_copies
+from sessionstream.llm.license_scan import scan_licenses
 from sessionstream.llm.line_dedup import dedup_lines
 from sessionstream.llm.mixing import plan_mix
 from sessionstream.llm.ngram_join import link_groups
@@ -113,3 +115,13 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document an earlier one already has, and the digest of what stays."""
     cleaned = remove_repeated(read(spark, folder, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Which license phrases and notices each document holds, and where."""
+    return scan_licenses(read(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations(read(spark, folder, "documents").select("lang", "text"))
