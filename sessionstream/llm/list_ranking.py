@@ -40,8 +40,9 @@ def sums_to_end(links: DataFrame, values: list[str], chunk: int = CHUNK) -> Data
 
     1. Tasks take ranges of ids and follow the links within each ``chunk`` of them. So lists
        whose neighbours mostly have close ids become short ones, of the chunks' first elements.
-    2. Those jump: each one's link is replaced by its successor's, and the sums are added, which
-       doubles the reach of every link. The number of rounds is the logarithm of the list's length.
+    2. If those fit one chunk, a task follows their links too. Otherwise they jump: each one's link is
+       replaced by its successor's, and the sums are added, which doubles the reach of every
+       link. The number of rounds is the logarithm of the list's length.
     3. All other elements add what their chunk's way out has found.
     """
     schema = ", ".join(["id long", "next long", "first boolean", *(f"{v} long" for v in values)])
@@ -68,6 +69,9 @@ def sums_to_end(links: DataFrame, values: list[str], chunk: int = CHUNK) -> Data
 
     added = [(F.col(v) + F.coalesce(F.col(f"next_{v}"), F.lit(0))).alias(v) for v in values]
     ranked = elements.where("first").select("id", "next", *values)
+    if ranked.count() <= chunk:
+        links_left = ranked.select("id", F.coalesce("next", F.lit(-1)).alias("next"), *values)
+        ranked = checkpointed(links_left.coalesce(1).sortWithinPartitions("id").mapInArrow(follow, schema).drop("first"))
     while not (open_ends := ranked.where("next IS NOT NULL")).isEmpty():
         successors = ranked.select(F.col("id").alias("next"), F.col("next").alias("after"), *[F.col(v).alias(f"next_{v}") for v in values])
         jumped = open_ends.join(successors, "next").select("id", F.col("after").alias("next"), *added)

@@ -82,14 +82,14 @@ def test_null_and_repeated_turns_come_in_a_fixed_order(spark):
 
 
 def test_license_places_and_notices(spark):
-    notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this program and associated documentation files, to deal in the Software without restriction"
+    notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this program and associated documentation files, to deal in the program without restriction"
     texts = [
         ("MIT License. mit-license CC  BY CC-BY-CC by", 10, 5, 0, 8, "cc-by,mit", "cc-by,mit", 1.0),
         ("the submit license, apache\nLicenses", 5, 0, None, None, "", "", 0.0),
         (None, 0, 0, None, None, "", "", 0.0),
         ("", 0, 0, None, None, "", "", 0.0),
         ("word " * 50_000 + "Apache\tLicense", 50_002, 1, 50_000, 50_000, "apache", "apache", 1.0),
-        ("é " * 9 + notice + " etc" * 9, 44, 0, None, None, "", "mit-notice", None),
+        ("é " * 9 + notice + " etc" * 9, 45, 0, None, None, "", "mit-notice", None),
         (" x".join(notice.split()), 26, 0, None, None, "", "", 0.0),
     ]
     df = spark.createDataFrame([(i, t[0], "old") for i, t in enumerate(texts)], "doc_id long, text string, score string")
