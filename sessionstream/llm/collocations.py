@@ -23,8 +23,8 @@ from sessionstream.llm.bloom import KEYS_SCHEMA, HashFilter, packed_keys, seen_t
 from sessionstream.llm.columns import text_of
 from sessionstream.llm.ordered import looked_up
 
-CHUNK = 1 << 20  # words that a task looks at together
-PART = 1 << 22  # bytes of a text that are split into words together
+CHUNK = 1 << 18  # words that a task looks at together
+PART = 1 << 20  # bytes of a text that are split into words together
 MOST_FILTER_BITS = 1 << 30
 COUNTS = "key long, lang string, phrase string, words int, count long"
 
@@ -36,7 +36,7 @@ _FACTORS = np.random.default_rng(13).integers(0, 1 << 63, 64, np.uint64) * np.ui
 
 
 def tokens(text: str) -> Iterator[list[bytes]]:
-    """The words of a text and the breaks between its pieces, a few megabytes at a time."""
+    """The words of a text and the breaks between its pieces, about a megabyte at a time."""
     data, start = text.encode().translate(_TOKENS), 0
     while start < len(data):
         end = start + PART
@@ -110,18 +110,22 @@ def _counted(docs: DataFrame, longest: int, known: HashFilter | None, missed: Ha
             held[lang] = words[-(longest - 1) :] if longest > 1 else []
             old[lang] = len(held[lang])
 
+        waiting = 0
         for batch in batches:
             for lang, text in zip(batch.column(0), batch.column(1), strict=True):
                 lang = lang.as_py()
                 for words in tokens(text.as_py()):
                     held.setdefault(lang, []).extend(words)
+                    waiting += len(words)
                     if len(held[lang]) >= CHUNK:
+                        waiting -= len(held[lang])
                         yield from flush(lang)
-            if sum(map(len, held.values())) >= CHUNK:
-                for lang in held:
-                    yield from flush(lang)
-                held.clear()
-                old.clear()
+                if waiting >= 2 * CHUNK:
+                    for lang in held:
+                        yield from flush(lang)
+                    held.clear()
+                    old.clear()
+                    waiting = 0
         for lang in held:
             yield from flush(lang)
 
