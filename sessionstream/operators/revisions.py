@@ -16,12 +16,13 @@ Plan:
 4. ``applyInArrow`` per key runs the state machine over the key's pieces in
    batch order. Its input per key is bounded by the number of batches the key
    appears in.
-5. On-time rows fire at the first batch whose watermark reaches the window end;
-   that batch is found with a bucketed range join against the batch table.
+5. On-time rows fire at the first batch whose watermark reaches the window end.
+   Watermarks only grow, so each task finds that batch by binary search.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ from sessionstream.operators.sessions import MICROS, islands
 
 DEFAULT_LATENESS_SECONDS = 10
 DEFAULT_BATCH_SECONDS = 60
+MOST_BATCHES = 20_000_000  # 38 years of minutes: every task holds all batches, 16 bytes each
 # Stands for "no watermark yet": below every real time, so it never drops,
 # fires or forgets anything.
 NO_WATERMARK = -(2**62)
@@ -42,7 +44,7 @@ MISSING_ORDER = -(2**31)
 PIECE_COLUMNS = ["_start", "_stop", "_n", "_f_t", "_f_o", "_f_s", "_l_t", "_l_o", "_l_s"]
 REPLAY_SCHEMA = (
     "_key string, _start long, _end long, _n long, _f_t long, _f_s string, _l_t long, _l_s string, "
-    "trigger_info string, _batch long, _seq long, _final boolean, _fire_at long"
+    "trigger_info string, _batch long, _seq long, _final boolean"
 )
 
 
@@ -60,7 +62,6 @@ REPLAY_ARROW_SCHEMA = pa.schema(
         ("_batch", pa.int64()),
         ("_seq", pa.int64()),
         ("_final", pa.bool_()),
-        ("_fire_at", pa.int64()),
     ]
 )
 
@@ -108,13 +109,32 @@ def batch_watermarks(inputs: DataFrame) -> DataFrame:
     The table has one row per batch, bounded by the arrival time span, so the
     ordered window over it runs in a single small task.
     """
-    per_batch = inputs.groupBy("_batch").agg(F.max("_t").alias("_bmax"), F.min("_t").alias("_bmin"))
+    per_batch = inputs.groupBy("_batch").agg(F.max("_t").alias("_bmax"))
     earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
     return per_batch.withColumn("_wm", F.max("_bmax").over(earlier))
 
 
-def with_watermarks(inputs: DataFrame, marks: DataFrame) -> DataFrame:
-    return inputs.join(marks.select("_batch", "_wm"), "_batch")
+def all_watermarks(inputs: DataFrame) -> DataFrame:
+    """``batch_watermarks`` of a whole replay: stored, and small enough to be sent to all tasks."""
+    marks = checkpointed(batch_watermarks(inputs).select("_batch", "_wm"))
+    if marks.count() > MOST_BATCHES:
+        raise ValueError(f"more than {MOST_BATCHES} arrival batches: replay a shorter time, or take longer batches")
+    return marks
+
+
+class ArrivalClock:
+    """All arrival batches and their watermarks, in order."""
+
+    def __init__(self, marks: DataFrame):
+        table = marks.select("_batch", F.coalesce("_wm", F.lit(NO_WATERMARK)).alias("_wm")).toArrow().sort_by("_batch")
+        self.batches, self.watermarks = (table.column(c).to_numpy() for c in ("_batch", "_wm"))
+
+    def released(self, watermarks: list[int], dues: list[int | None]) -> list[int | None]:
+        """The first batch whose watermark, or else whose arrival time, is reached; None after the last batch."""
+        at = np.searchsorted(self.watermarks, np.array(watermarks, np.int64))
+        never = np.iinfo(np.int64).max
+        at = np.minimum(at, np.searchsorted(self.batches, np.array([never if d is None else d for d in dues], np.int64)))
+        return [int(self.batches[i]) if i < len(self.batches) else None for i in at]
 
 
 def kept_condition(gap_us: int, lateness_us: int) -> Column:
@@ -122,7 +142,7 @@ def kept_condition(gap_us: int, lateness_us: int) -> Column:
     return F.col("_wm").isNull() | (F.col("_t") + F.lit(gap_us + lateness_us) > F.col("_wm"))
 
 
-def _replay_key_fn(gap_us: int, lateness_us: int, late_delay_us: int = 0):
+def _replay_key_fn(gap_us: int, lateness_us: int, late_delay_us: int, late_wait_us: int, clock):
     def replay(table: pa.Table) -> pa.Table:
         # Plain lists: the state machine is sequential, and per-cell access to
         # columnar data would cost more than the rules themselves.
@@ -130,7 +150,7 @@ def _replay_key_fn(gap_us: int, lateness_us: int, late_delay_us: int = 0):
         columns = [table.column(c).to_pylist() for c in PIECE_COLUMNS]
         starts = columns[0]
         order = sorted(range(len(batches)), key=lambda i: (batches[i], starts[i]))
-        timeline = KeyTimeline(gap_us, lateness_us, late_delay=late_delay_us)
+        timeline = KeyTimeline(gap_us, lateness_us, late_delay=late_delay_us, late_wait=late_wait_us)
         pos = 0
         while pos < len(order):
             batch, wm = batches[order[pos]], marks[order[pos]]
@@ -140,10 +160,14 @@ def _replay_key_fn(gap_us: int, lateness_us: int, late_delay_us: int = 0):
                 start, stop, n, f_t, f_o, f_s, l_t, l_o, l_s = (col[order[pos]] for col in columns)
                 pieces.append(Piece(start, stop, n, (f_t, f_o, f_s), (l_t, l_o, l_s)))
                 pos += 1
-            timeline.fire(watermark)
+            timeline.fire(watermark, batch)
             timeline.add(pieces, watermark, batch)
         timeline.close()
         revs = timeline.revisions
+        released = [r for r in revs if r.batch is None]
+        found = clock.value.released([r.fire_at for r in released], [r.due_at for r in released])
+        for r, batch in zip(released, found, strict=True):
+            r.batch = batch
         key = table.column("_key")[0].as_py()
         return pa.table(
             {
@@ -159,7 +183,6 @@ def _replay_key_fn(gap_us: int, lateness_us: int, late_delay_us: int = 0):
                 "_batch": [r.batch for r in revs],
                 "_seq": [r.seq for r in revs],
                 "_final": [r.final for r in revs],
-                "_fire_at": [r.fire_at for r in revs],
             },
             schema=REPLAY_ARROW_SCHEMA,
         )
@@ -167,50 +190,6 @@ def _replay_key_fn(gap_us: int, lateness_us: int, late_delay_us: int = 0):
     return replay
 
 
-def resolve_fire_batches(revisions: DataFrame, marks: DataFrame, batch_seconds: float) -> DataFrame:
-    """Give rows fired by the watermark the first batch whose watermark reaches their firing time.
-
-    On-time rows fire at their window end; held-back late rows at their due
-    time or their session's expiry.
-
-    Watermarks only grow, so each distinct watermark level ``w`` owns the window
-    ends in ``(previous level, w]``. Levels are cut into arrival-unit buckets
-    (a table bounded by the time span) and joined on the end's bucket, so
-    each row meets one candidate. Ends beyond the last level stay NULL: they
-    fire in the final flush after the input ends.
-    """
-    bucket_us = int(round(batch_seconds * MICROS))
-    ordered = Window.orderBy("_wm")
-    levels = (
-        marks.withColumn("_min_t", F.min("_bmin").over(Window.partitionBy()))
-        .where(F.col("_wm").isNotNull())
-        .groupBy("_wm")
-        .agg(F.min("_batch").alias("_fire_batch"), F.min("_min_t").alias("_min_t"))
-        .withColumn("_lo", F.coalesce(F.lag("_wm").over(ordered), F.col("_min_t") - F.lit(1)))
-    )
-    spans = levels.select(
-        "_wm",
-        "_lo",
-        "_fire_batch",
-        F.explode(
-            F.sequence(F.floor((F.col("_lo") + 1) / bucket_us), F.floor(F.col("_wm") / bucket_us))
-        ).alias("_xb"),
-    )
-    # One left join over all revisions: only rows still waiting for their batch
-    # get a bucket key, so the state machine's output is consumed once.
-    keyed = revisions.withColumn(
-        "_xb", F.when(F.col("_batch").isNull(), F.floor(F.col("_fire_at") / bucket_us))
-    )
-    resolved = keyed.join(
-        spans.withColumnRenamed("_xb", "_s_xb"),
-        (F.col("_xb") == F.col("_s_xb"))
-        & (F.col("_fire_at") > F.col("_lo"))
-        & (F.col("_fire_at") <= F.col("_wm")),
-        "left",
-    ).withColumn("_batch", F.coalesce(F.col("_batch"), F.col("_fire_batch")))
-    return resolved.select(*revisions.columns)
-
-
 def replay_revisions(
     points: DataFrame,
     key: str = "ride_id",
@@ -223,11 +202,15 @@ def replay_revisions(
     lateness_seconds: float = DEFAULT_LATENESS_SECONDS,
     batch_seconds: float = DEFAULT_BATCH_SECONDS,
     late_delay_seconds: float = 0,
+    late_wait_seconds: float = 0,
 ) -> DataFrame:
     """The full revision log of bounded input replayed by arrival.
 
     ``late_delay_seconds`` holds LATE rows back until the watermark has moved
     that far past the batch that brought the late data (0: emit at once).
+    ``late_wait_seconds`` holds them back on the arrival clock instead: until a batch that
+    arrives so much later, or until the session expires. Late data that arrives while a row
+    waits goes into the same row.
 
     Columns: the eight session record columns, ``batch_minute`` (arrival batch
     start; NULL for rows of the final flush), ``is_final`` (the session's last
@@ -236,10 +219,8 @@ def replay_revisions(
     """
     gap_us, lateness_us = checked_micros(gap_seconds, lateness_seconds)
     inputs = replay_inputs(points, key, window_time, payload_time, order, status, arrival, batch_seconds)
-    # One row per arrival batch, read twice below: materialized once instead of
-    # scanning the input again for each use.
-    marks = checkpointed(batch_watermarks(inputs))
-    kept = with_watermarks(inputs, marks).where(kept_condition(gap_us, lateness_us))
+    marks = all_watermarks(inputs)
+    kept = inputs.join(F.broadcast(marks), "_batch").where(kept_condition(gap_us, lateness_us))
     pieces = islands(kept.withColumn("_wm", F.coalesce("_wm", F.lit(NO_WATERMARK))), ["_key", "_batch", "_wm"], gap_us)
     flat = pieces.select(
         "_key",
@@ -258,11 +239,12 @@ def replay_revisions(
     late_delay_us = int(round(late_delay_seconds * MICROS))
     if late_delay_us < 0:
         raise ValueError("the late-firing delay must not be negative")
+    clock = points.sparkSession.sparkContext.broadcast(ArrivalClock(marks))
+    late_wait_us = int(round(late_wait_seconds * MICROS))
     revisions = flat.groupBy("_key").applyInArrow(
-        _replay_key_fn(gap_us, lateness_us, late_delay_us), REPLAY_SCHEMA
+        _replay_key_fn(gap_us, lateness_us, late_delay_us, late_wait_us, clock), REPLAY_SCHEMA
     )
-    resolved = resolve_fire_batches(revisions, marks, batch_seconds)
-    return resolved.select(
+    return revisions.select(
         F.col("_key").alias("session_id"),
         F.timestamp_micros("_f_t").alias("begin_timestamp"),
         F.timestamp_micros(-F.col("_l_t")).alias("end_timestamp"),
@@ -297,8 +279,8 @@ def arrival_status(
     rows = points.withColumn("_t", F.unix_micros(F.col(window_time))).withColumn(
         "_batch", arrival_us - F.pmod(arrival_us, F.lit(batch_us))
     )
-    marks = batch_watermarks(rows.select("_batch", "_t").where(F.col("_t").isNotNull()))
-    joined = rows.join(marks.select("_batch", "_wm"), "_batch", "left")
+    marks = all_watermarks(rows.select("_batch", "_t").where(F.col("_t").isNotNull()))
+    joined = rows.join(F.broadcast(marks), "_batch", "left")
     own_end = F.col("_t") + F.lit(gap_us)
     state = (
         F.when(F.col("_wm").isNull() | (F.col("_wm") < own_end), F.lit("open"))

@@ -81,7 +81,8 @@ class Revision:
     batch: object
     seq: int
     final: bool = False
-    fire_at: int | None = None
+    fire_at: int | None = None  # the watermark that releases the row
+    due_at: int | None = None  # the arrival time that releases it too
 
 
 class KeyTimeline:
@@ -94,23 +95,27 @@ class KeyTimeline:
         sessions: list[LiveSession] | None = None,
         next_seq: int = 0,
         late_delay: int = 0,
+        late_wait: int = 0,
     ):
         if gap <= 0:
             raise ValueError("the session gap must be positive")
         if lateness < 0:
             raise ValueError("the allowed lateness must not be negative")
-        if late_delay < 0:
+        if late_delay < 0 or late_wait < 0:
             raise ValueError("the late-firing delay must not be negative")
+        if late_delay and late_wait:
+            raise ValueError("late rows wait on one clock, the watermark or arrival")
         self.gap = gap
         self.lateness = lateness
         self.late_delay = late_delay
+        self.late_wait = late_wait
         self.live: list[LiveSession] = list(sessions or [])
         self.revisions: list[Revision] = []
         self.next_seq = next_seq
 
-    def _emit(self, s: LiveSession, trigger: str, batch, fire_at: int | None = None) -> None:
+    def _emit(self, s: LiveSession, trigger: str, batch, fire_at: int | None = None, due_at: int | None = None) -> None:
         rev = Revision(
-            s.start, s.end(self.gap), s.count, s.first, s.last, trigger, batch, self.next_seq, fire_at=fire_at
+            s.start, s.end(self.gap), s.count, s.first, s.last, trigger, batch, self.next_seq, fire_at=fire_at, due_at=due_at
         )
         self.next_seq += 1
         self.revisions.append(rev)
@@ -126,18 +131,25 @@ class KeyTimeline:
         """Watermark at which a held LATE row is emitted: its due time or the session's expiry."""
         if s.late_due is None:
             return None
-        return min(s.late_due, s.end(self.gap) + self.lateness)
+        expiry = s.end(self.gap) + self.lateness
+        return expiry if self.late_wait else min(s.late_due, expiry)
 
-    def fire(self, watermark: int | None) -> list[LiveSession]:
-        """Step 1: on-time rows, then forget expired sessions. Returns the forgotten ones."""
+    def _emit_held(self, s: LiveSession) -> None:
+        self._emit(s, LATE, None, fire_at=self._late_fires_at(s), due_at=s.late_due if self.late_wait else None)
+        s.late_due = None
+
+    def fire(self, watermark: int | None, now: int | None = None) -> list[LiveSession]:
+        """Step 1: held late rows, on-time rows, then forget expired sessions. Returns the forgotten ones.
+
+        ``now`` is the arrival time, which only ``late_wait`` needs.
+        """
         self.finished: list[LiveSession] = []
         if watermark is None:
             return []
         for s in self.live:
             due = self._late_fires_at(s)
-            if due is not None and due <= watermark:
-                self._emit(s, LATE, None, fire_at=due)
-                s.late_due = None
+            if due is not None and (due <= watermark or (self.late_wait and s.late_due <= now)):
+                self._emit_held(s)
         for s in self.live:
             if s.trigger == EARLY and s.end(self.gap) <= watermark:
                 self._emit(s, ON_TIME, None, fire_at=s.end(self.gap))
@@ -180,13 +192,13 @@ class KeyTimeline:
             end = merged.end(self.gap)
             if watermark is None or watermark < end:
                 self._emit(merged, EARLY, batch)
-            elif self.late_delay == 0:
+            elif not self.late_delay and not self.late_wait:
                 self._emit(merged, LATE, batch)
             else:
                 # Held back: the merged session keeps the timing of its members'
                 # last rows until the delayed LATE row is emitted.
                 dues = [m.late_due for m in items_only if getattr(m, "late_due", None) is not None]
-                merged.late_due = min(dues + [watermark + self.late_delay])
+                merged.late_due = min(dues + [batch + self.late_wait if self.late_wait else watermark + self.late_delay])
                 olds = [m for m in items_only if isinstance(m, LiveSession)]
                 merged.trigger = max((m.trigger for m in olds), default=LATE, key=_trigger_rank)
             live.append(merged)
@@ -197,8 +209,7 @@ class KeyTimeline:
         self.finished = []
         for s in self.live:
             if s.late_due is not None:
-                self._emit(s, LATE, None, fire_at=self._late_fires_at(s))
-                s.late_due = None
+                self._emit_held(s)
             if s.trigger == EARLY:
                 self._emit(s, ON_TIME, None, fire_at=s.end(self.gap))
         for s in self.live:

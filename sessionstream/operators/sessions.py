@@ -284,3 +284,39 @@ def merge_session_summaries(partials: DataFrame, keys: list[str]) -> DataFrame:
         F.col("_first.begin_status").alias("begin_status"),
         F.col("_last.s").alias("end_status"),
     )
+
+
+def trips(
+    events: DataFrame,
+    key: str = "ride_id",
+    window_time: str = "event_time",
+    gap_seconds: float = DEFAULT_GAP_SECONDS,
+) -> DataFrame:
+    """One row per session with where it began and ended, how long it took, and what the meter said.
+
+    The begin and end rows are those with the smallest and the largest payload time. Of several,
+    the one with the smallest other values counts, so copies and input order change nothing. Each
+    session is reduced where its rows are read, so a ride with very many rows moves as few ones.
+    ``events`` are typed ride events, read twice; rows without event time belong to no trip.
+    """
+    others = ["point_idx", "ride_status", "latitude", "longitude", "meter_reading", "passenger_count"]
+    at = F.unix_micros("timestamp")
+    ends = (
+        assign_session_windows(events, key, window_time, gap_seconds)
+        .groupBy(F.col(key).alias("session_id"), "window_start", "window_end")
+        .agg(
+            F.min(F.struct(at.alias("at"), *others)).alias("begin"),
+            F.min(F.struct((-at).alias("at"), *others)).alias("end"),
+        )
+    )
+    return ends.select(
+        "session_id",
+        format_window_id("window_start", "window_end").alias("window_id"),
+        F.timestamp_micros("begin.at").alias("begin_timestamp"),
+        F.timestamp_micros(-F.col("end.at")).alias("end_timestamp"),
+        ((-F.col("end.at") - F.col("begin.at")) / MICROS).alias("duration_seconds"),
+        *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("begin", "end") for c in ("latitude", "longitude")],
+        "end.meter_reading",
+        "end.passenger_count",
+        *[F.col(f"{side}.ride_status").alias(f"{side}_status") for side in ("begin", "end")],
+    )

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionstream.config import checkpointed
 from sessionstream.functions.routing import shard_of
 from sessionstream.operators import sessions, validate
 from sessionstream.plans.tables import new_database
@@ -45,7 +46,7 @@ def backfill_tables(
     records = sessions.session_records(summaries, trigger=TRIGGER_ON_TIME)
     kept = sessions.keep_one_per_key(records, key="session_id").select(*SESSION_COLUMNS)
     rows = kept.withColumn("shard", shard_of("session_id")).withColumn("ingest_date", F.lit(run_date))
-    tables.upsert(rows.withColumns({"change_seq": F.lit(0), "arrival_time": F.lit(run_date).cast("timestamp")}))
+    tables.upsert(rows.withColumns({"change_seq": F.lit(0), "arrival_time": F.lit(dt.datetime.combine(run_date, dt.time(), dt.timezone.utc))}))
 
 
 def ride_sessions_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,3 +58,12 @@ def ride_sessions_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     backfill_tables(spread(read_table(spark, tables_dir, "ride_messages")), tables, errors, today)
     tables.refresh_shard_views()
     return tables.read().select(*SESSION_TABLE_COLUMNS)
+
+
+def ride_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trip table of the whole message history: places, duration, final meter reading and passengers.
+
+    A ride that pauses for 30 s or longer gives several trips. Payloads are parsed once.
+    """
+    messages = spread(read_table(spark, tables_dir, "ride_messages"))
+    return sessions.trips(checkpointed(validate.typed_events(messages)), gap_seconds=GAP_SECONDS)

@@ -16,6 +16,7 @@ from sessionstream.sources import read_table
 
 GAP_SECONDS = 30
 LATENESS_SECONDS = 10
+LATE_WAIT_SECONDS = 10
 LOG_COLUMNS = SESSION_COLUMNS + ["batch_minute"]
 
 
@@ -49,6 +50,19 @@ def late_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revision_log(spark, tables_dir).select(*LOG_COLUMNS).where(F.col("trigger_info") == "LATE")
 
 
+def late_firing_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The revision log by arrival seconds, with LATE rows held back for ten seconds of arrival time.
+
+    Late points that arrive close together so give one correction instead of one each.
+    ``batch_time`` is the second that emits the row, null for what the end of the input releases.
+    """
+    points = read_table(spark, tables_dir, "ride_points")
+    log = revisions.replay_revisions(
+        points, gap_seconds=GAP_SECONDS, lateness_seconds=LATENESS_SECONDS, batch_seconds=1, late_wait_seconds=LATE_WAIT_SECONDS
+    )
+    return log.select(*SESSION_COLUMNS, F.col("batch_minute").alias("batch_time"))
+
+
 def sessionize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each session as it finally stands after replaying arrival; dropped rows are in none."""
     return revision_log(spark, tables_dir).where("is_final").select(*SESSION_COLUMNS)

@@ -141,12 +141,13 @@ def utc_micros(dt):
     return int(dt.timestamp()) * 1_000_000 + dt.microsecond
 
 
-def replay_revisions(rows, gap, lateness, batch):
+def replay_revisions(rows, gap, lateness, batch, late_wait=0):
     """Row-level replay of arrival batches, written directly from the rules.
 
     ``rows``: dicts with key, t, pt, order, status, arrival (integers for times).
     Returns revision dicts: key, start, end, count, begin_pt, begin_status,
     end_pt, end_status, trigger, batch (None for the final flush), final.
+    Late rows wait for ``late_wait`` of arrival time.
     """
     batches = {}
     for r in rows:
@@ -168,6 +169,13 @@ def replay_revisions(rows, gap, lateness, batch):
                         end_pt=-last[0], end_status=last[2], trigger=trigger, batch=b, final=False))
         s["trigger"], s["rev"] = trigger, len(log) - 1
 
+    def emit_waiting(w, b):
+        for key, sessions in live.items():
+            for s in sessions:
+                if s.get("due") is not None and (b is None or s["due"] <= b or values(s)[1] + lateness <= w):
+                    emit(key, s, "LATE", b)
+                    s["due"] = None
+
     def step_one(w, b):
         for key, sessions in live.items():
             for s in sessions:
@@ -184,6 +192,7 @@ def replay_revisions(rows, gap, lateness, batch):
     for b in sorted(batches):
         w = seen_max
         if w is not None:
+            emit_waiting(w, b)
             step_one(w, b)
         by_key = {}
         for r in batches[b]:
@@ -216,10 +225,14 @@ def replay_revisions(rows, gap, lateness, batch):
                     continue
                 s = {"rows": g["rows"], "trigger": "", "rev": -1}
                 end = max(x["t"] for x in g["rows"]) + gap
-                emit(key, s, "EARLY" if w is None or w < end else "LATE", b)
+                if w is not None and end <= w and late_wait:
+                    s["due"] = min([b + late_wait, *(o["due"] for o in g["old"] if o.get("due") is not None)])
+                else:
+                    emit(key, s, "EARLY" if w is None or w < end else "LATE", b)
                 sessions.append(s)
             live[key] = sessions
         batch_max = max(r["t"] for r in batches[b])
         seen_max = batch_max if seen_max is None else max(seen_max, batch_max)
+    emit_waiting(None, None)
     step_one(None, None)
     return log

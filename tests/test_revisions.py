@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import Counter
 
 import brute_force as bf
+import pytest
 
 from sessionstream.operators.revisions import arrival_status, replay_revisions
 from sessionstream.schemas import RIDE_POINT_SCHEMA
@@ -98,26 +100,63 @@ def test_forgotten_session_is_not_bridged(spark):
                       ("[2026-03-08T04:00:25.000Z..2026-03-08T04:01:20.000Z)", 2)]
 
 
+def _assert_equals_brute_force(points, batch_seconds=60, late_wait_seconds=0):
+    rows = [
+        dict(key=r.ride_id, t=bf.utc_micros(r.ts), pt=bf.utc_micros(r.timestamp), order=r.point_idx,
+             status=r.ride_status, arrival=bf.utc_micros(r.publish_time))
+        for r in points.collect()
+    ]
+    log = bf.replay_revisions(rows, 30_000_000, 10_000_000, batch_seconds * 1_000_000, late_wait_seconds * 1_000_000)
+    expected = Counter(
+        (e["key"], e["count"], e["begin_pt"], e["begin_status"], e["end_pt"], e["end_status"], e["trigger"],
+         e["batch"], e["final"], e["end"] - e["start"])
+        for e in log
+    )
+    revisions = replay_revisions(points, batch_seconds=batch_seconds, late_wait_seconds=late_wait_seconds)
+    got = Counter(
+        (r.session_id, r.count_events, bf.utc_micros(r.begin_timestamp), r.begin_status,
+         bf.utc_micros(r.end_timestamp), r.end_status, r.trigger_info, bf.utc_micros(r.batch_minute),
+         r.is_final, _window_length(r.window_id))
+        for r in revisions.collect()
+    )
+    assert got == expected
+    return log
+
+
 def test_matches_row_level_brute_force(spark, small_dir, odd_dir):
     for folder in (small_dir, odd_dir):
-        points = read_table(spark, folder, "ride_points")
-        rows = [
-            dict(key=r.ride_id, t=bf.utc_micros(r.ts), pt=bf.utc_micros(r.timestamp), order=r.point_idx,
-                 status=r.ride_status, arrival=bf.utc_micros(r.publish_time))
-            for r in points.collect()
-        ]
-        expected = Counter(
-            (e["key"], e["count"], e["begin_pt"], e["begin_status"], e["end_pt"], e["end_status"], e["trigger"],
-             e["batch"], e["final"], e["end"] - e["start"])
-            for e in bf.replay_revisions(rows, 30_000_000, 10_000_000, 60_000_000)
-        )
-        got = Counter(
-            (r.session_id, r.count_events, bf.utc_micros(r.begin_timestamp), r.begin_status,
-             bf.utc_micros(r.end_timestamp), r.end_status, r.trigger_info, bf.utc_micros(r.batch_minute),
-             r.is_final, _window_length(r.window_id))
-            for r in replay_revisions(points).collect()
-        )
-        assert got == expected
+        _assert_equals_brute_force(read_table(spark, folder, "ride_points"))
+
+
+def test_a_far_off_date_stops_nothing(spark):
+    """One device reports the year 9998; all that arrives later is late for its time."""
+    rows = [("a", 0, 0, "p"), ("far", 251_500_000_000, 1, "p"), ("a", 20, 2, "q"), ("b", 251_500_000_010, 3, "p"), ("c", 5, 4, "p")]
+    log = _assert_equals_brute_force(_points(spark, rows))
+    assert {e["key"] for e in log} == {"a", "far", "b"}
+
+
+def test_late_rows_wait_on_the_arrival_clock(spark, small_dir):
+    log = _assert_equals_brute_force(read_table(spark, small_dir, "ride_points"), batch_seconds=1, late_wait_seconds=10)
+    assert any(e["trigger"] == "LATE" for e in log)
+
+
+def test_a_waiting_row_comes_at_the_latest_when_its_session_expires(spark):
+    rows = [("a", 0, 0, "p"), ("z", 35, 1, "q"), ("a", 2, 2, "r"), ("z", 43, 3, "q"), ("z", 50, 4, "q")]
+    log = _assert_equals_brute_force(_points(spark, rows), late_wait_seconds=6000)
+    late = [e for e in log if e["trigger"] == "LATE"]
+    assert [(e["key"], e["count"]) for e in late] == [("a", 2)] and late[0]["batch"] is not None
+
+
+@pytest.mark.parametrize("wait", [1, 4, 60])
+def test_waiting_joins_late_rows_in_every_order(spark, wait):
+    """Many late points: waiting rows merge, expire, reopen and stay until the end."""
+    draw = random.Random(wait)
+    points = []
+    for i in range(400):
+        second = i // 4
+        t = BASE + dt.timedelta(seconds=second - draw.choice([0, 0, 5, 31, 33, 35, 38, 39]))
+        points.append((f"{second // 30}{draw.choice('ab')}", i, 40.7, -73.9, t, 0.0, 0.0, "p", 1, t, BASE + dt.timedelta(seconds=second)))
+    _assert_equals_brute_force(spark.createDataFrame(points, RIDE_POINT_SCHEMA), batch_seconds=1, late_wait_seconds=wait)
 
 
 def _parse_bound(text: str) -> dt.datetime:
