@@ -90,7 +90,7 @@ def test_license_places_and_notices(spark):
         ("", 0, 0, None, None, "", "", 0.0),
         ("word " * 50_000 + "Apache\tLicense", 50_002, 1, 50_000, 50_000, "apache", "apache", 1.0),
         ("é " * 9 + notice + " etc" * 9, 45, 0, None, None, "", "mit-notice", None),
-        (" x".join(notice.split()), 26, 0, None, None, "", "", 0.0),
+        (" x".join(notice.split()), 27, 0, None, None, "", "", 0.0),
     ]
     df = spark.createDataFrame([(i, t[0], "old") for i, t in enumerate(texts)], "doc_id long, text string, score string")
     got = {r.doc_id: r for r in scan_licenses(df.repartition(3)).collect()}
