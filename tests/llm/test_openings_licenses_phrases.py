@@ -15,6 +15,7 @@ from sessionstream.llm.license_scan import scan_licenses
 from sessionstream.llm.list_ranking import sums_to_end
 from sessionstream.llm.ordered import looked_up, numbered
 from sessionstream.llm.prefix_trie import prefix_trie
+from sessionstream.llm.samples import labelled_sample
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -137,6 +138,12 @@ def test_collocations_of_nothing(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
 
+def test_only_labels_0_and_1_are_learnt_from(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(6)], "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 0), (1, 1), (2, 2), (3, -1), (4, None), (None, 1), (9, 1)], "doc_id long, toxic int")
+    assert Counter(map(tuple, labelled_sample(docs, labels, "toxic", 10).collect())) == {("text 0", 0): 1, ("text 1", 1): 1}
+
+
 def test_scores_pass_64_bits(spark):
     from sessionstream.llm.collocations import _scored
 
