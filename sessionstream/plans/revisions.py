@@ -17,6 +17,7 @@ from sessionstream.sources import read_table
 GAP_SECONDS = 30
 LATENESS_SECONDS = 10
 LATE_WAIT_SECONDS = 10
+FINAL_PARTS = 64
 LOG_COLUMNS = SESSION_COLUMNS + ["batch_minute"]
 
 
@@ -34,7 +35,9 @@ def accumulating_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = revision_log(spark, tables_dir).select(*LOG_COLUMNS)
     folder = work_folder(spark, "revision_log")
     batch = F.coalesce(F.unix_millis("batch_minute").cast("string"), F.lit("final"))
-    log.withColumn("batch", batch).repartition("batch").write.partitionBy("batch").parquet(folder)
+    # Every ride still open has rows in the final batch, so several tasks write that one.
+    part = F.when(F.col("batch_minute").isNull(), F.pmod(F.xxhash64("session_id"), F.lit(FINAL_PARTS))).otherwise(0)
+    log.withColumn("batch", batch).repartition("batch", part).write.partitionBy("batch").parquet(folder)
     return spark.read.schema(log.schema).parquet(folder)
 
 
