@@ -66,16 +66,11 @@ def route_by_key(changes: DataFrame, prefix: str = "sessions") -> DataFrame:
     )
 
 
-def merge_versions(store: DataFrame, changes: DataFrame) -> DataFrame:
-    """Upsert revisions onto stored rows and return one current row per session id.
+def _merged(store: DataFrame, changes: DataFrame) -> DataFrame:
+    """One current row per session id, with what was stored before.
 
-    The winner is highest in count, end time, timing rank and window id, then
-    revisions over stored rows, then change_seq, then end status. A stored id
-    keeps its earliest stored ``ingest_date``; a new id gets the UTC date of
-    its earliest ``arrival_time``. Stored ids never disappear.
-
-    ``store`` has the session table columns; ``changes`` the revision columns
-    with ``change_seq`` and ``arrival_time``.
+    ``previous`` is the stored row (of several, the highest version), null for a new id;
+    ``_copies`` counts the stored rows and ``_days`` lists their days.
     """
     tagged_store = store.select(
         *SESSION_COLUMNS,
@@ -103,6 +98,14 @@ def merge_versions(store: DataFrame, changes: DataFrame) -> DataFrame:
                 F.struct(*[F.col(c) for c in SESSION_COLUMNS if c != "session_id"]).alias("row"),
             )
         ).alias("_best"),
+        F.max(
+            F.when(
+                F.col("_source") == FROM_STORE,
+                F.struct(*version_key(F.col("end_status").alias("v_status")), F.struct(*SESSION_COLUMNS).alias("row")),
+            )
+        ).alias("_before"),
+        F.count_if(F.col("_source") == FROM_STORE).alias("_copies"),
+        F.collect_set("_stored_date").alias("_days"),
         F.min("_stored_date").alias("_stored_date"),
         F.min("_arrival_date").alias("_arrival_date"),
     )
@@ -111,7 +114,57 @@ def merge_versions(store: DataFrame, changes: DataFrame) -> DataFrame:
         "_best.row.*",
         shard_of("session_id").alias("shard"),
         F.coalesce("_stored_date", "_arrival_date").alias("ingest_date"),
-    ).select(*SESSION_TABLE_COLUMNS)
+        F.col("_before.row").alias("previous"),
+        "_copies",
+        "_days",
+    )
+
+
+def merge_versions(store: DataFrame, changes: DataFrame) -> DataFrame:
+    """Upsert revisions onto stored rows and return one current row per session id.
+
+    The winner is highest in count, end time, timing rank and window id, then
+    revisions over stored rows, then change_seq, then end status. A stored id
+    keeps its earliest stored ``ingest_date``; a new id gets the UTC date of
+    its earliest ``arrival_time``. Stored ids never disappear.
+
+    ``store`` has the session table columns; ``changes`` the revision columns
+    with ``change_seq`` and ``arrival_time``.
+    """
+    return _merged(store, changes).select(*SESSION_TABLE_COLUMNS)
+
+
+def revised_rows(store: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows of ``merge_versions`` that are new or differ from what is stored.
+
+    ``previous`` holds the eight session columns as stored before, null for a new id. ``_days``
+    are the days that hold rows of the id now. Stale and replayed revisions give no row; an id
+    that is stored more than once always does, so that one row of it stays.
+    """
+    same = F.col("_copies") == 1
+    for name in SESSION_COLUMNS:
+        same &= F.col(name).eqNullSafe(F.col("previous")[name])
+    return _merged(store, changes).where(~same).select(*SESSION_TABLE_COLUMNS, "previous", "_days")
+
+
+def corrected_rides(revised: DataFrame) -> DataFrame:
+    """What an upsert changed for each ride: events and end status before and after.
+
+    ``revised`` has the columns of ``revised_rows``. Rides of which only the timing label
+    changed are left out. ``recovered_events`` counts a new ride's events in full.
+    """
+    compared = [name for name in SESSION_COLUMNS if name not in ("session_id", "trigger_info")]
+    same = F.col("previous").isNotNull()
+    for name in compared:
+        same &= F.col(name).eqNullSafe(F.col("previous")[name])
+    return revised.where(~same).select(
+        "session_id",
+        F.col("previous.count_events").alias("streamed_events"),
+        F.col("count_events").alias("corrected_events"),
+        (F.col("count_events") - F.coalesce("previous.count_events", F.lit(0))).alias("recovered_events"),
+        F.col("previous.end_status").alias("streamed_end_status"),
+        F.col("end_status").alias("corrected_end_status"),
+    )
 
 
 def merge_stored(store: DataFrame) -> DataFrame:

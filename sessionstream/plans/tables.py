@@ -138,8 +138,8 @@ def create_if_needed(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables.create_if_needed()
     errors.create_if_needed()
     described = []
-    for name in (tables.name, errors.name):
-        detail = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    for name, stored in ((tables.name, tables.files), (errors.name, errors.name)):
+        detail = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {stored}").collect()}
         described.append((name, detail.get("Comment"), detail.get("Provider")))
     info = spark.createDataFrame(described, "table_name string, description string, provider string")
     counts = (

@@ -1,17 +1,19 @@
 """The job's output tables: routed session tables, the error table and the revision log.
 
-Session tables are one managed Parquet table partitioned by ``shard`` and
-``ingest_date`` (one folder per shard, one sub-folder per day), with a view
-``<prefix>_<shard>`` per shard. Rows are range-partitioned and sorted by
-``session_id`` inside each partition, so each file covers a narrow id range
-and Parquet statistics skip row groups on key lookups.
-
-Plain Parquet has no ``MERGE``, so an upsert rewrites exactly the shard and day
-partitions it touches with dynamic partition overwrite, from a checkpointed
-result (the write replaces files it reads). A row keeps the day partition of
-its first insert, so it never moves and leaves no stale copy behind. Every
-batch of revisions is first written to a revision log under its batch id, from
-which the tables can be rebuilt after a failed or partial commit.
+Session tables are read through one view, ``<prefix>``, and a view ``<prefix>_<shard>`` per
+shard. The rows lie in the Parquet table ``<prefix>_files``: one folder per version, shard and
+ingestion day. Rows are range-partitioned and sorted by ``session_id`` inside each folder, so each
+file covers a narrow id range and Parquet statistics skip row groups on key lookups.
+
+Folders are written once and never changed. A write puts the shard and day partitions that it
+alters into folders of a new version, beside the old ones, and lists all folders that are now
+current in ``<prefix>_commits``. Replacing the small view ``<prefix>_live``, which names the list in
+force, then switches readers from all old folders to all new ones in one step. A write that breaks
+off before that leaves the tables as they were. The next write drops what it left, and the folders
+that were replaced before the last write; those of the last one stay for readers that still use them.
+
+A row keeps the day partition of its first insert. Every batch of revisions is first written to a
+revision log under its batch id, from which the tables can be rebuilt.
 
 The error table is append-only: each load (a batch run, or one micro-batch of
 a stream) owns a partition named by its load id and replaces only that
@@ -24,6 +26,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +34,11 @@ from pyspark.sql import functions as F
 from sessionstream.config import checkpointed
 from sessionstream.functions.routing import DEFAULT_TABLE_PREFIX, shard_of
 from sessionstream.functions.time import utc_date
-from sessionstream.operators.upsert import latest_by_version, merge_versions
+from sessionstream.operators.upsert import latest_by_version, revised_rows
 from sessionstream.schemas import (
     PARSE_ERROR_COLUMNS,
     SESSION_CHANGE_SCHEMA,
+    SESSION_COLUMNS,
     SESSION_TABLE_COLUMNS,
 )
 
@@ -81,23 +85,49 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_check_name(database)}{where}")
 
 
+class Folder(NamedTuple):
+    """One folder of session rows: the write that made it, its shard and its ingestion day."""
+
+    version: str
+    shard: str
+    ingest_date: dt.date
+
+    def spec(self) -> str:
+        return (
+            f"PARTITION (version = {_sql_string(self.version)}, shard = {_sql_string(self.shard)}, "
+            f"ingest_date = DATE'{self.ingest_date.isoformat()}')"
+        )
+
+
 class SessionTables:
-    """Routed, day-partitioned, key-clustered session tables in one database."""
+    """Routed, day-partitioned, key-clustered session tables in one database. They take one writer at a time."""
 
     def __init__(self, spark: SparkSession, database: str, prefix: str = DEFAULT_TABLE_PREFIX):
         self.spark = spark
         self.database = _check_name(database)
         self.prefix = _check_name(prefix)
         self.name = f"{self.database}.{self.prefix}"
+        self.files, self.commits, self.live = (f"{self.name}_{part}" for part in ("files", "commits", "live"))
 
     def create_if_needed(self, comment: str = SESSION_TABLE_COMMENT) -> SessionTables:
-        """Create the table from the record schema, with a description, if it is missing."""
+        """Create the tables from the record schema, with a description, if they are missing."""
         self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.name} (
+            f"""CREATE TABLE IF NOT EXISTS {self.files} (
                 session_id STRING, begin_timestamp TIMESTAMP, end_timestamp TIMESTAMP,
                 count_events INT, begin_status STRING, end_status STRING, window_id STRING,
-                trigger_info STRING, shard STRING, ingest_date DATE)
-            USING parquet PARTITIONED BY (shard, ingest_date) COMMENT {_sql_string(comment)}"""
+                trigger_info STRING, version STRING, shard STRING, ingest_date DATE)
+            USING parquet PARTITIONED BY (version, shard, ingest_date) COMMENT {_sql_string(comment)}"""
+        )
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {self.commits} (
+                version STRING, shard STRING, ingest_date DATE, commit_id STRING)
+            USING parquet PARTITIONED BY (commit_id)"""
+        )
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.live} AS SELECT * FROM {self.commits} WHERE commit_id = ''")
+        self.spark.sql(
+            f"""CREATE VIEW IF NOT EXISTS {self.name} COMMENT {_sql_string(comment)} AS
+            SELECT {", ".join(SESSION_TABLE_COLUMNS)} FROM {self.files}
+            LEFT SEMI JOIN {self.live} USING (version, shard, ingest_date)"""
         )
         return self
 
@@ -114,44 +144,68 @@ class SessionTables:
 
     def refresh_shard_views(self) -> list[str]:
         """One view per shard present, named ``<prefix>_<shard>``."""
-        return [self.shard_view(s) for s in sorted({p.shard for p in self._partitions()})]
+        return [self.shard_view(s) for s in sorted({f.shard for f in self.live_folders()})]
+
+    def live_folders(self) -> set[Folder]:
+        """The folders that make up the tables now (one small row per shard and day)."""
+        return {Folder(*row) for row in self.spark.table(self.live).select(*Folder._fields).collect()}
 
-    def _partitions(self) -> list:
-        """Partition values of the table (one small row per shard and day)."""
-        rows = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        out = []
-        for row in rows:
+    def _folders(self, version: str | None = None) -> set[Folder]:
+        """All folders there are, current or not, or those of one version."""
+        of = f" PARTITION (version = {_sql_string(version)})" if version else ""
+        found = set()
+        for row in self.spark.sql(f"SHOW PARTITIONS {self.files}{of}").collect():
             spec = dict(part.split("=", 1) for part in row[0].split("/"))
-            out.append(_Partition(_unescape(spec["shard"]), dt.date.fromisoformat(spec["ingest_date"])))
-        return out
+            found.add(Folder(spec["version"], _unescape(spec["shard"]), dt.date.fromisoformat(spec["ingest_date"])))
+        return found
 
-    def _write(self, rows: DataFrame, overwrite_all: bool) -> None:
+    def _write(self, rows: DataFrame) -> set[Folder]:
+        """Write ``rows`` into folders of a new version, which nobody reads yet."""
         # An explicit range count keeps every core writing: many small (shard,
         # day) folders cost per file, and adaptive coalescing would otherwise
         # hand a small frame's thousands of folders to a single task.
         sc = self.spark.sparkContext
         ranges = max(sc.defaultParallelism, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        clustered = rows.select(*SESSION_TABLE_COLUMNS).repartitionByRange(
-            ranges, "shard", "ingest_date", "session_id"
-        ).sortWithinPartitions("shard", "ingest_date", "session_id")
-        insert_into(clustered, self.name, "all" if overwrite_all else "partitions")
+        version = uuid.uuid4().hex
+        clustered = (
+            rows.select(*SESSION_COLUMNS, F.lit(version).alias("version"), "shard", "ingest_date")
+            .repartitionByRange(ranges, "shard", "ingest_date", "session_id")
+            .sortWithinPartitions("shard", "ingest_date", "session_id")
+        )
+        clustered.write.insertInto(self.files)
+        return self._folders(version)
+
+    def _switch(self, folders: set[Folder]) -> None:
+        """Make ``folders`` the contents of the tables, for all readers at once."""
+        commit_id = uuid.uuid4().hex
+        listed = self.spark.createDataFrame(sorted(folders), "version string, shard string, ingest_date date")
+        listed.coalesce(1).withColumn("commit_id", F.lit(commit_id)).write.insertInto(self.commits)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.live} AS SELECT * FROM {self.commits} WHERE commit_id = {_sql_string(commit_id)}"
+        )
+
+    def _drop(self, folders: set[Folder]) -> None:
+        if folders:
+            self.spark.sql(f"ALTER TABLE {self.files} DROP IF EXISTS {', '.join(f.spec() for f in sorted(folders))}")
+
+    def _replace(self, rows: DataFrame, replaced: set[tuple[str, dt.date]] | None) -> None:
+        """Put ``rows`` in place of the given shard and day partitions, or of all (None)."""
+        before = self.live_folders()
+        written = self._write(rows)
+        gone = {f[1:] for f in written} | (replaced if replaced is not None else {f[1:] for f in before})
+        after = written | {f for f in before if f[1:] not in gone}
+        self._switch(after)
+        self._drop(self._folders() - before - after)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Overwrite exactly the shard and day partitions present in ``rows``."""
-        self._write(rows, overwrite_all=False)
+        self._replace(rows, set())
 
     def replace_all(self, rows: DataFrame) -> None:
         """Overwrite the whole table with ``rows``; no row of the old contents survives."""
-        self._write(rows, overwrite_all=True)
-
-    def drop_partitions(self, partitions: list) -> None:
-        for p in partitions:
-            self.spark.sql(
-                f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION "
-                f"(shard = {_sql_string(p.shard)}, ingest_date = DATE'{p.ingest_date.isoformat()}')"
-            )
+        self._replace(rows, None)
 
-    def expire(self, as_of: dt.date, retention_days: int = RETENTION_DAYS) -> list:
+    def expire(self, as_of: dt.date, retention_days: int = RETENTION_DAYS) -> list[Folder]:
         """Drop whole day partitions older than the retention in every shard.
 
         A partition stays when its day is later than ``as_of - retention_days``.
@@ -159,58 +213,46 @@ class SessionTables:
         of the dropped partitions of this managed table.
         """
         cutoff = as_of - dt.timedelta(days=retention_days)
-        expired = [p for p in self._partitions() if p.ingest_date <= cutoff]
-        self.drop_partitions(expired)
-        return expired
-
-    def upsert(self, changes: DataFrame) -> None:
+        live = self.live_folders()
+        expired = {f for f in live if f.ingest_date <= cutoff}
+        if expired:
+            self._switch(live - expired)
+        self._drop({f for f in self._folders() if f.ingest_date <= cutoff})
+        return sorted(expired)
+
+    def upsert(self, changes: DataFrame) -> DataFrame:
         """Apply a batch of revisions: insert new ids, replace rows only by a higher version.
 
         ``changes`` has the revision columns (``change_seq``, the eight session
-        columns, ``arrival_time``). Only the partitions that hold revised ids,
-        plus the partitions new ids are inserted into, are rewritten. Partition
-        values (at most shards x days) are the only thing listed on the driver;
-        they become partition filters, so the rewrite reads only those folders.
+        columns, ``arrival_time``). Returns the rows that changed, with the row stored before as
+        ``previous`` (see ``revised_rows``). Only partitions with such rows are written anew; a
+        batch of stale or replayed revisions writes nothing. Partition values (at most
+        shards x days) are the only thing listed on the driver; they become partition filters,
+        so the rewrite reads only those folders.
         """
-        spark = self.spark
         current = self.read()
         ids = changes.select("session_id", shard_of("session_id").alias("shard")).distinct()
         shards = [r.shard for r in ids.select("shard").distinct().collect()]
+        stored = current.where(F.col("shard").isin(shards)).join(ids, ["session_id", "shard"], "left_semi")
+        revised = revised_rows(stored, changes)
         if not shards:
-            return
-        existing = (
-            current.where(F.col("shard").isin(shards)).join(ids, ["session_id", "shard"], "left_semi")
-        )
-        existing = checkpointed(existing)
-        merged = checkpointed(merge_versions(existing, changes))
-        touched = existing.select("shard", "ingest_date").union(merged.select("shard", "ingest_date")).distinct()
-        touched_list = [_Partition(r.shard, r.ingest_date) for r in touched.collect()]
-        touched_df = spark.createDataFrame(
-            [(p.shard, p.ingest_date) for p in touched_list], "shard string, ingest_date date"
-        )
-        in_touched = F.col("shard").isin(sorted({p.shard for p in touched_list})) & F.col("ingest_date").isin(
-            sorted({p.ingest_date for p in touched_list})
-        )
-        kept = (
-            current.where(in_touched)
-            .join(F.broadcast(touched_df), ["shard", "ingest_date"], "left_semi")
-            .join(ids, ["session_id", "shard"], "left_anti")
-        )
-        new_content = checkpointed(kept.select(*SESSION_TABLE_COLUMNS).unionByName(merged))
-        self.replace_partitions(new_content)
-        filled = {(r.shard, r.ingest_date) for r in new_content.select("shard", "ingest_date").distinct().collect()}
-        self.drop_partitions([p for p in touched_list if (p.shard, p.ingest_date) not in filled])
-
-
-class _Partition:
-    __slots__ = ("shard", "ingest_date")
-
-    def __init__(self, shard: str, ingest_date):
-        self.shard = shard
-        self.ingest_date = ingest_date
-
-    def __repr__(self) -> str:
-        return f"{self.shard}/{self.ingest_date}"
+            return revised.drop("_days")
+        revised = checkpointed(revised)
+        days = F.explode(F.array_union("_days", F.array("ingest_date"))).alias("ingest_date")
+        touched = {(r.shard, r.ingest_date) for r in revised.select("shard", days).distinct().collect()}
+        if touched:
+            partitions = self.spark.createDataFrame(sorted(touched), "shard string, ingest_date date")
+            in_touched = F.col("shard").isin(sorted({s for s, _ in touched})) & F.col("ingest_date").isin(
+                sorted({d for _, d in touched})
+            )
+            kept = (
+                current.where(in_touched)
+                .join(F.broadcast(partitions), ["shard", "ingest_date"], "left_semi")
+                .join(revised, ["session_id", "shard"], "left_anti")
+            )
+            columns = SESSION_TABLE_COLUMNS
+            self._replace(kept.select(*columns).unionByName(revised.select(*columns)), touched)
+        return revised.drop("_days")
 
 
 def _unescape(text: str) -> str:
