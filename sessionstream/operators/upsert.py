@@ -70,13 +70,14 @@ def _merged(store: DataFrame, changes: DataFrame) -> DataFrame:
     """One current row per session id, with what was stored before.
 
     ``previous`` is the stored row (of several, the highest version), null for a new id;
-    ``_copies`` counts the stored rows and ``_days`` lists their days.
+    ``_copies`` counts the stored rows and ``_places`` lists their shards and days.
     """
     tagged_store = store.select(
         *SESSION_COLUMNS,
         F.lit(FROM_STORE).alias("_source"),
         F.lit(None).cast("bigint").alias("change_seq"),
         F.col("ingest_date").alias("_stored_date"),
+        F.struct("shard", "ingest_date").alias("_place"),
         F.lit(None).cast("date").alias("_arrival_date"),
     )
     tagged_changes = changes.select(
@@ -84,6 +85,7 @@ def _merged(store: DataFrame, changes: DataFrame) -> DataFrame:
         F.lit(FROM_CHANGES).alias("_source"),
         F.col("change_seq").cast("bigint"),
         F.lit(None).cast("date").alias("_stored_date"),
+        F.lit(None).cast("struct<shard: string, ingest_date: date>").alias("_place"),
         utc_date("arrival_time").alias("_arrival_date"),
     )
     both = tagged_store.unionByName(tagged_changes)
@@ -105,7 +107,7 @@ def _merged(store: DataFrame, changes: DataFrame) -> DataFrame:
             )
         ).alias("_before"),
         F.count_if(F.col("_source") == FROM_STORE).alias("_copies"),
-        F.collect_set("_stored_date").alias("_days"),
+        F.collect_set("_place").alias("_places"),
         F.min("_stored_date").alias("_stored_date"),
         F.min("_arrival_date").alias("_arrival_date"),
     )
@@ -116,7 +118,7 @@ def _merged(store: DataFrame, changes: DataFrame) -> DataFrame:
         F.coalesce("_stored_date", "_arrival_date").alias("ingest_date"),
         F.col("_before.row").alias("previous"),
         "_copies",
-        "_days",
+        "_places",
     )
 
 
@@ -137,14 +139,14 @@ def merge_versions(store: DataFrame, changes: DataFrame) -> DataFrame:
 def revised_rows(store: DataFrame, changes: DataFrame) -> DataFrame:
     """The rows of ``merge_versions`` that are new or differ from what is stored.
 
-    ``previous`` holds the eight session columns as stored before, null for a new id. ``_days``
-    are the days that hold rows of the id now. Stale and replayed revisions give no row; an id
-    that is stored more than once always does, so that one row of it stays.
+    ``previous`` holds the eight session columns as stored before, null for a new id. ``_places``
+    are the shards and days that hold rows of the id now. Stale and replayed revisions give no row; an
+    id that is stored more than once, or in the wrong shard, always does, which puts that right.
     """
-    same = F.col("_copies") == 1
+    same = (F.col("_copies") == 1) & F.array_contains("_places", F.struct("shard", "ingest_date"))
     for name in SESSION_COLUMNS:
         same &= F.col(name).eqNullSafe(F.col("previous")[name])
-    return _merged(store, changes).where(~same).select(*SESSION_TABLE_COLUMNS, "previous", "_days")
+    return _merged(store, changes).where(~same).select(*SESSION_TABLE_COLUMNS, "previous", "_places")
 
 
 def corrected_rides(revised: DataFrame) -> DataFrame:
@@ -173,6 +175,19 @@ def merge_stored(store: DataFrame) -> DataFrame:
     return merge_versions(store, none)
 
 
+def repairs(store: DataFrame) -> DataFrame:
+    """The rows of ids that are stored more than once, or in a shard that is not theirs, as revisions.
+
+    Upserting them into all shards leaves the highest version of each such id, in its own shard on its
+    earliest stored day. They rank below all other revisions of the same version.
+    """
+    misplaced = F.bool_or(~F.col("shard").eqNullSafe(shard_of("session_id")))
+    wrong = store.groupBy("session_id").agg(F.count(F.lit(1)).alias("_copies"), misplaced.alias("_misplaced"))
+    return store.join(wrong.where((F.col("_copies") > 1) | F.col("_misplaced")), "session_id", "left_semi").select(
+        F.lit(-1).cast("bigint").alias("change_seq"), *SESSION_COLUMNS, F.col("ingest_date").cast("timestamp").alias("arrival_time")
+    )
+
+
 def ingest_partitions(store: DataFrame, changes: DataFrame) -> DataFrame:
     """Shard and ingestion day of each revised id: its earliest stored day, else its first arrival day."""
     ids = changes.groupBy("session_id").agg(F.min("arrival_time").alias("_first_arrival"))

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionstream.config import checkpointed
-from sessionstream.functions.routing import shard_of
-from sessionstream.operators import sessions, validate
+from sessionstream.operators import sessions, upsert, validate
 from sessionstream.plans.tables import new_database
 from sessionstream.schemas import SESSION_COLUMNS, SESSION_TABLE_COLUMNS, TRIGGER_ON_TIME
 from sessionstream.sinks.tables import ErrorTable, SessionTables
@@ -24,16 +23,8 @@ from sessionstream.sources import read_table, spread
 GAP_SECONDS = 30
 
 
-def backfill_tables(
-    messages: DataFrame,
-    tables: SessionTables,
-    errors: ErrorTable,
-    run_date: dt.date,
-    gap_seconds: float = GAP_SECONDS,
-) -> None:
-    """Write error rows for invalid messages, and upsert session rows: a stored higher version stays."""
-    errors.append(validate.error_records(messages), load_id=f"backfill-{run_date.isoformat()}")
-    events = validate.typed_events(messages)
+def history_revisions(events: DataFrame, run_date: dt.date, gap_seconds: float = GAP_SECONDS) -> DataFrame:
+    """The largest session of each ride in a history of typed events, as revisions that arrive on ``run_date``."""
     summaries = sessions.session_summaries(
         events,
         key="ride_id",
@@ -43,10 +34,30 @@ def backfill_tables(
         status="ride_status",
         gap_seconds=gap_seconds,
     )
-    records = sessions.session_records(summaries, trigger=TRIGGER_ON_TIME)
-    kept = sessions.keep_one_per_key(records, key="session_id").select(*SESSION_COLUMNS)
-    rows = kept.withColumn("shard", shard_of("session_id")).withColumn("ingest_date", F.lit(run_date))
-    tables.upsert(rows.withColumns({"change_seq": F.lit(0), "arrival_time": F.lit(dt.datetime.combine(run_date, dt.time(), dt.timezone.utc))}))
+    kept = sessions.keep_one_per_key(sessions.session_records(summaries, trigger=TRIGGER_ON_TIME), key="session_id")
+    arrival = F.lit(dt.datetime.combine(run_date, dt.time(), dt.timezone.utc))
+    return kept.select(F.lit(0).cast("bigint").alias("change_seq"), *SESSION_COLUMNS, arrival.alias("arrival_time"))
+
+
+def backfill_tables(
+    messages: DataFrame,
+    tables: SessionTables,
+    errors: ErrorTable,
+    run_date: dt.date,
+    gap_seconds: float = GAP_SECONDS,
+) -> None:
+    """Write error rows for invalid messages, and upsert session rows: a stored higher version stays."""
+    errors.append(validate.error_records(messages), load_id=f"backfill-{run_date.isoformat()}")
+    tables.upsert(history_revisions(validate.typed_events(messages), run_date, gap_seconds))
+
+
+def correct_from_history(messages: DataFrame, tables: SessionTables, run_date: dt.date) -> DataFrame:
+    """Upsert the sessions of the whole message history, and say which rides that changed.
+
+    A stream drops events that come too late; the history has them. Stored sessions with as many
+    events or more stay, so correcting again changes nothing.
+    """
+    return upsert.corrected_rides(tables.upsert(history_revisions(validate.typed_events(messages), run_date)))
 
 
 def ride_sessions_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

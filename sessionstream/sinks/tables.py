@@ -220,7 +220,7 @@ class SessionTables:
         self._drop({f for f in self._folders() if f.ingest_date <= cutoff})
         return sorted(expired)
 
-    def upsert(self, changes: DataFrame) -> DataFrame:
+    def upsert(self, changes: DataFrame, all_shards: bool = False) -> DataFrame:
         """Apply a batch of revisions: insert new ids, replace rows only by a higher version.
 
         ``changes`` has the revision columns (``change_seq``, the eight session
@@ -228,18 +228,20 @@ class SessionTables:
         ``previous`` (see ``revised_rows``). Only partitions with such rows are written anew; a
         batch of stale or replayed revisions writes nothing. Partition values (at most
         shards x days) are the only thing listed on the driver; they become partition filters,
-        so the rewrite reads only those folders.
+        so the rewrite reads only those folders. ``all_shards`` also finds stored rows that lie in
+        a shard that is not theirs (see ``repairs``).
         """
         current = self.read()
         ids = changes.select("session_id", shard_of("session_id").alias("shard")).distinct()
         shards = [r.shard for r in ids.select("shard").distinct().collect()]
-        stored = current.where(F.col("shard").isin(shards)).join(ids, ["session_id", "shard"], "left_semi")
+        searched = current if all_shards else current.where(F.col("shard").isin(shards))
+        stored = searched.join(ids, "session_id", "left_semi")
         revised = revised_rows(stored, changes)
         if not shards:
-            return revised.drop("_days")
+            return revised.drop("_places")
         revised = checkpointed(revised)
-        days = F.explode(F.array_union("_days", F.array("ingest_date"))).alias("ingest_date")
-        touched = {(r.shard, r.ingest_date) for r in revised.select("shard", days).distinct().collect()}
+        places = F.array_union("_places", F.array(F.struct("shard", "ingest_date")))
+        touched = {tuple(r) for r in revised.select(F.inline(places)).distinct().collect()}
         if touched:
             partitions = self.spark.createDataFrame(sorted(touched), "shard string, ingest_date date")
             in_touched = F.col("shard").isin(sorted({s for s, _ in touched})) & F.col("ingest_date").isin(
@@ -248,11 +250,11 @@ class SessionTables:
             kept = (
                 current.where(in_touched)
                 .join(F.broadcast(partitions), ["shard", "ingest_date"], "left_semi")
-                .join(revised, ["session_id", "shard"], "left_anti")
+                .join(revised, "session_id", "left_anti")
             )
             columns = SESSION_TABLE_COLUMNS
             self._replace(kept.select(*columns).unionByName(revised.select(*columns)), touched)
-        return revised.drop("_days")
+        return revised.drop("_places")
 
 
 def _unescape(text: str) -> str:

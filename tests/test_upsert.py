@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
@@ -145,3 +146,54 @@ def test_upserted_tables_have_one_row_per_id_where_stored_ids_repeat(spark, odd_
     changes = read_table(spark, odd_dir, "session_changes")
     got = [tuple(r) for r in table_jobs.upsert_sessions(spark, odd_dir).collect()]
     assert_same_rows(got, _expected_upsert(store.collect(), changes.collect()))
+
+
+def _stored(tables):
+    return [tuple(r) for r in tables.read().select(*SESSION_TABLE_COLUMNS).collect()]
+
+
+def test_an_upsert_that_breaks_off_leaves_the_old_rows(spark, odd_dir, monkeypatch):
+    store, changes = read_table(spark, odd_dir, "session_store"), read_table(spark, odd_dir, "session_changes")
+    database, _ = table_jobs.new_database(spark, "test_broken")
+    tables = table_jobs.load_session_tables(spark, store, database)
+    before = tables.live_folders()
+
+    def crash(folders):
+        raise RuntimeError("made-up crash after the new rows are written")
+
+    batch = changes.unionByName(upsert.repairs(store))
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError):
+        broken.setattr(tables, "_switch", crash)
+        tables.upsert(batch, all_shards=True)
+    left = tables._folders() - before
+    assert left
+    assert_same_rows(_stored(tables), [tuple(r) for r in store.select(*SESSION_TABLE_COLUMNS).collect()])
+    open_reader = tables.read()
+    tables.upsert(batch, all_shards=True)
+    assert_same_rows(_stored(tables), _expected_upsert(store.collect(), changes.collect()))
+    assert not left & tables._folders()
+    # A reader that began before the switch still finds all its rows.
+    assert open_reader.count() == store.count()
+    # Nothing changes when the batch comes again: no folder is written.
+    after = tables.live_folders()
+    assert tables.upsert(batch).count() == 0
+    assert tables.live_folders() == after
+
+
+def test_upsert_reports_what_it_changed(spark):
+    at = dt.datetime(2026, 3, 8, tzinfo=dt.timezone.utc)
+
+    def revision(seq, ride, count, status, trigger="ON_TIME"):
+        return (seq, ride, at, at + dt.timedelta(seconds=count), count, "pickup", status, "w", trigger, at)
+
+    columns = ["change_seq", *SESSION_COLUMNS, "arrival_time"]
+    schema = ", ".join(f"{c} {t}" for c, t in zip(columns, ["long", "string", "timestamp", "timestamp", "int"] + ["string"] * 4 + ["timestamp"]))
+    database, _ = table_jobs.new_database(spark, "test_report")
+    tables = SessionTables(spark, database).create_if_needed()
+    first = [revision(1, "grows", 2, "enroute"), revision(2, "stale", 5, "dropoff"), revision(3, "label", 1, "pickup", "EARLY")]
+    assert tables.upsert(spark.createDataFrame(first, schema)).where("previous IS NULL").count() == 3
+    second = [revision(4, "grows", 4, "dropoff"), revision(5, "stale", 3, "enroute"), revision(6, "label", 1, "pickup"), revision(7, "new", 3, "pickup")]
+    changed = tables.upsert(spark.createDataFrame(second, schema))
+    assert {r.session_id for r in changed.collect()} == {"grows", "label", "new"}
+    assert {tuple(r) for r in upsert.corrected_rides(changed).collect()} == {
+        ("grows", 2, 4, 2, "enroute", "dropoff"), ("new", None, 3, 3, None, "pickup")}
