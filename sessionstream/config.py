@@ -69,3 +69,27 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job, under the shared folder."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make an empty folder unless it is there, so that a stream can start to read it."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    at.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(at)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
+
+
+def place(rows: DataFrame, folder: str, name: str) -> None:
+    """Write ``folder/name`` so that readers see all of it or nothing; one that is there stays as it is."""
+    spark = rows.sparkSession
+    if path_exists(spark, f"{folder}/{name}"):
+        return
+    written = f"{folder}/_new/{uuid.uuid4().hex}"
+    rows.write.parquet(written)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.rename(path(written), path(f"{folder}/{name}")):
+        raise OSError(f"cannot move {written} to {folder}/{name}")

@@ -31,7 +31,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionstream.config import checkpointed
+from sessionstream.config import checkpointed, place
 from sessionstream.functions.routing import DEFAULT_TABLE_PREFIX, shard_of
 from sessionstream.functions.time import utc_date
 from sessionstream.operators.upsert import latest_by_version, revised_rows
@@ -296,9 +296,9 @@ class RevisionLog:
         self.path = path.rstrip("/")
 
     def write(self, revisions: DataFrame, batch_id: int) -> None:
-        """Write one batch; a retry of the same batch replaces its folder."""
+        """Write one batch. A retry leaves the finished batch as it is, since readers may have planned its files."""
         cols = [f.name for f in SESSION_CHANGE_SCHEMA.fields]
-        revisions.select(*cols).write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
+        place(revisions.select(*cols), self.path, f"batch_id={int(batch_id)}")
 
     def read(self) -> DataFrame:
         return (

@@ -16,7 +16,6 @@ A minute whose rows come in two micro-batches counts as two arrivals.
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
 
+from sessionstream.config import place
 from sessionstream.operators.revisions import (
     DEFAULT_LATENESS_SECONDS,
     NO_WATERMARK,
@@ -52,19 +52,6 @@ END_MS = 9_200_000_000_000
 LAST_MS = END_MS - 10 * TRAIL_MS
 
 
-def _place(rows: DataFrame, folder: str, name: str) -> None:
-    """Write ``folder/name`` so that readers see all of it or nothing; one that is there stays as it is."""
-    spark = rows.sparkSession
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    files = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-    if files.exists(path(f"{folder}/{name}")):
-        return
-    written = f"{folder}/_new/{uuid.uuid4().hex}"
-    rows.write.parquet(written)
-    if not files.rename(path(written), path(f"{folder}/{name}")):
-        raise OSError(f"cannot move {written} to {folder}/{name}")
-
-
 def start_minute_pieces(
     points: DataFrame,
     path: str,
@@ -90,12 +77,12 @@ def start_minute_pieces(
         marks = batch_watermarks(inputs).select(
             "_batch", F.greatest("_wm", before).alias("_wm"), F.greatest("_wm", before, "_bmax").alias("_reached")
         )
-        _place(marks.agg(F.greatest(F.max("_reached"), before).alias("reached")).coalesce(1), f"{path}/_reached", str(batch_id))
+        place(marks.agg(F.greatest(F.max("_reached"), before).alias("reached")).coalesce(1), f"{path}/_reached", str(batch_id))
         kept = inputs.join(marks, "_batch").where(kept_condition(gap_us, lateness_us))
         kept = kept.withColumn("_wm", F.coalesce("_wm", F.lit(NO_WATERMARK)))
         pieces = islands(kept, ["_key", "_batch", "_wm", "_reached"], gap_us)
         flat = [F.col(f"_{side}.{field}").alias(f"_{side[0]}_{field}") for side in ("first", "last") for field in "tos"]
-        _place(pieces.select("_key", "_batch", "_wm", "_reached", "_start", "_stop", "_n", *flat), path, f"batch-{batch_id}")
+        place(pieces.select("_key", "_batch", "_wm", "_reached", "_start", "_stop", "_n", *flat), path, f"batch-{batch_id}")
         inputs.unpersist()
 
     writer = points.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(cut)
@@ -106,7 +93,7 @@ def end_input(spark: SparkSession, path: str) -> None:
     """Say that no more points follow the pieces in ``path``, so that every open session closes."""
     end = spark.range(1).select(F.lit("").alias("_key"), F.lit(0).cast("long").alias("_n"))
     rest = [F.lit(None).cast(kind).alias(name) for name, kind in map(str.split, PIECES_SCHEMA.split(", ")) if name not in end.columns]
-    _place(end.select("*", *rest), path, "end")
+    place(end.select("*", *rest), path, "end")
 
 
 def read_pieces(spark: SparkSession, path: str) -> DataFrame:

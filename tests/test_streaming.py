@@ -198,6 +198,26 @@ def test_whole_job_goes_on_after_a_stop(spark, small_dir):
     for name, part, ended in (("first", messages.where(first), False), ("rest", messages.where(~first), True)):
         part.coalesce(1).write.parquet(f"{folder}/in/{name}")
         jobs.catch_up(read_message_stream(spark, f"{folder}/in"), errors, tables, folder, ended=ended, state_partitions=2)
+    _assert_whole_job(spark, messages, errors, tables)
+
+
+def test_live_job_interrupted_in_a_batch_loses_and_repeats_nothing(spark, small_dir):
+    database, folder = new_database(spark, "live_job")
+    errors, tables = ErrorTable(spark, database).create_if_needed(), SessionTables(spark, database).create_if_needed()
+    messages = read_table(spark, small_dir, "ride_messages")
+    hours = messages.withColumn("part", F.floor(F.unix_seconds("publish_time") / 21600)).persist()
+    for part in sorted(r.part for r in hours.select("part").distinct().collect()):
+        hours.where(F.col("part") == part).drop("part").coalesce(1).write.parquet(f"{folder}/in/{part}")
+    stream = read_message_stream(spark, f"{folder}/in", files_per_batch=1)
+    settings = {"interval": "0 seconds", "state_partitions": 2}
+    jobs.start_live(stream, errors, tables, folder, **settings).stop_after(1)
+    assert not spark.streams.active
+    jobs.start_live(stream, errors, tables, folder, **settings).finish()
+    _assert_whole_job(spark, messages, errors, tables)
+
+
+def _assert_whole_job(spark, messages, errors, tables):
+    """The tables hold what a bounded replay of all messages gives."""
     columns = SESSION_COLUMNS + ["shard"]
     revisions = replay_revisions(typed_events(messages, carry=("message_id", "publish_time")), window_time="event_time")
     changes = revisions.select(F.lit(0).cast("long").alias("change_seq"), *SESSION_COLUMNS, F.current_timestamp().alias("arrival_time"))
