@@ -82,6 +82,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it is missing."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in files.listStatus(at)] if files.exists(at) else []
+
+
 def place(rows: DataFrame, folder: str, name: str) -> None:
     """Write ``folder/name`` so that readers see all of it or nothing; one that is there stays as it is."""
     spark = rows.sparkSession

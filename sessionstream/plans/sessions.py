@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionstream.functions.time import format_window_id
-from sessionstream.operators import monitoring, sessions
+from sessionstream.operators import fleet, monitoring, sessions
 from sessionstream.sources import read_table
 
 GAP_SECONDS = 30
@@ -110,3 +110,13 @@ def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 def pause_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pauses between consecutive points of each ride per UTC hour, binned around the 30 s gap."""
     return monitoring.pause_profile(_points(spark, tables_dir), gap_seconds=GAP_SECONDS)
+
+
+def open_rides_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rides under way in each minute, and the most at one instant, to see the load on the fleet and its peaks."""
+    return fleet.open_rides_by_minute(_summaries(spark, tables_dir))
+
+
+def trip_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far and how fast each trip went."""
+    return fleet.trip_distances(_points(spark, tables_dir), gap_seconds=GAP_SECONDS)

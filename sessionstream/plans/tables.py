@@ -17,7 +17,7 @@ from sessionstream.config import work_folder
 from sessionstream.functions.routing import destination_name as destination_name_col
 from sessionstream.functions.routing import shard_of
 from sessionstream.functions.time import utc_date
-from sessionstream.operators import monitoring, upsert, validate
+from sessionstream.operators import fleet, monitoring, upsert, validate
 from sessionstream.schemas import SESSION_COLUMNS, SESSION_TABLE_COLUMNS
 from sessionstream.sinks.tables import ErrorTable, RevisionLog, SessionTables, create_database
 from sessionstream.sources import read_table, spread
@@ -150,6 +150,11 @@ def create_if_needed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return info.join(counts, "table_name")
 
 
+def session_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the session tables said about each ride, and from when to when."""
+    return fleet.session_history(_changes(spark, tables_dir))
+
+
 def stale_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert.stale_changes(_store(spark, tables_dir), _changes(spark, tables_dir))
 

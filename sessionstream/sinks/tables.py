@@ -30,8 +30,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from sessionstream.config import checkpointed, place
+from sessionstream.config import checkpointed, names_in, place
 from sessionstream.functions.routing import DEFAULT_TABLE_PREFIX, shard_of
 from sessionstream.functions.time import utc_date
 from sessionstream.operators.upsert import latest_by_version, revised_rows
@@ -262,14 +263,23 @@ def _unescape(text: str) -> str:
     return re.sub(r"%([0-9A-Fa-f]{2})", lambda m: chr(int(m.group(1), 16)), text)
 
 
+MERGED = "merged-"
+
+
 class ErrorTable:
-    """The append-only parse error table; each load owns one partition."""
+    """The append-only parse error table; each load owns one partition until ``compact`` merges it with others.
+
+    ``<name>_merged`` records which loads each merged partition holds. ``read`` goes by that record, so
+    a compaction that breaks off neither repeats nor hides rows.
+    """
 
     def __init__(self, spark: SparkSession, database: str, name: str = "parse_errors"):
         self.spark = spark
         self.name = f"{_check_name(database)}.{_check_name(name)}"
+        self.merged = f"{self.name}_merged"
 
     def create_if_needed(self, comment: str = ERROR_TABLE_COMMENT) -> ErrorTable:
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.merged} (load_id STRING, merged_into STRING) USING parquet")
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.name} (
                 input_data STRING, error_message STRING, timestamp TIMESTAMP, load_id STRING)
@@ -278,18 +288,51 @@ class ErrorTable:
         return self
 
     def append(self, errors: DataFrame, load_id: str | None = None) -> str:
-        """Append error records as the load ``load_id``; re-running the same load replaces only itself."""
+        """Append error records as the load ``load_id``; re-running the same load replaces only itself.
+
+        A load that is merged already stays as it is.
+        """
+        if load_id and not self.spark.table(self.merged).where(F.col("load_id") == load_id).isEmpty():
+            return load_id
         load_id = load_id or f"load-{uuid.uuid4().hex}"
         rows = errors.select(*PARSE_ERROR_COLUMNS).withColumn("load_id", F.lit(load_id))
         insert_into(rows, self.name, "partitions")
         return load_id
 
+    def _loads(self) -> DataFrame:
+        """Rows of loads that are not merged."""
+        loads = self.spark.table(self.name).where(~F.col("load_id").startswith(MERGED))
+        return loads.join(self.spark.table(self.merged), "load_id", "left_anti")
+
     def read(self) -> DataFrame:
-        return self.spark.table(self.name).select(*PARSE_ERROR_COLUMNS)
+        recorded = self.spark.table(self.merged).select(F.col("merged_into").alias("load_id"))
+        merged = self.spark.table(self.name).where(F.col("load_id").startswith(MERGED))
+        return self._loads().unionByName(merged.join(recorded, "load_id", "left_semi")).select(*PARSE_ERROR_COLUMNS)
+
+    def compact(self) -> int:
+        """Merge all loads that came since the last call into few files; returns how many there were.
+
+        Every row stays, repeated ones too. The merged rows count, and the single loads no longer do,
+        once the record is written, in one step. Then Spark drops the loads' partitions.
+        """
+        loads = [r.load_id for r in self._loads().select("load_id").distinct().collect()]
+        if loads:
+            merged_into = f"{MERGED}{uuid.uuid4().hex}"
+            rows = self._loads().select(*PARSE_ERROR_COLUMNS).hint("rebalance")
+            insert_into(rows.withColumn("load_id", F.lit(merged_into)), self.name, "partitions")
+            record = self.spark.createDataFrame([(load, merged_into) for load in loads], "load_id string, merged_into string")
+            record.coalesce(1).write.insertInto(self.merged)
+            dropped = ", ".join(f"PARTITION (load_id = {_sql_string(load)})" for load in loads)
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {dropped}")
+        return len(loads)
 
 
 class RevisionLog:
-    """Every batch of session revisions, kept under its batch id."""
+    """Every batch of session revisions, kept under its batch id. Batches come in ascending order.
+
+    ``compact`` merges the batches since the last call into ``_merged/through-<last batch>``, which says by its
+    name what it holds. Streams that follow the log don't see merged files, so they read no row twice.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -297,15 +340,40 @@ class RevisionLog:
 
     def write(self, revisions: DataFrame, batch_id: int) -> None:
         """Write one batch. A retry leaves the finished batch as it is, since readers may have planned its files."""
+        if batch_id <= self._through():
+            return
         cols = [f.name for f in SESSION_CHANGE_SCHEMA.fields]
         place(revisions.select(*cols), self.path, f"batch_id={int(batch_id)}")
 
+    def _through(self) -> int:
+        """The last batch that is merged, -1 if none is."""
+        merged = (name.removeprefix("through-") for name in names_in(self.spark, f"{self.path}/_merged"))
+        return max((int(last) for last in merged if last.isdigit()), default=-1)
+
+    def _batches(self) -> DataFrame:
+        """Rows of batches that are not merged, with their ``batch_id``."""
+        columns = StructType([*SESSION_CHANGE_SCHEMA.fields, StructField("batch_id", LongType())])
+        return self.spark.read.schema(columns).parquet(self.path).where(F.col("batch_id") > self._through())
+
     def read(self) -> DataFrame:
-        return (
-            self.spark.read.schema(SESSION_CHANGE_SCHEMA)
-            .option("recursiveFileLookup", "true")
-            .parquet(self.path)
-        )
+        rows = self._batches().drop("batch_id")
+        if self._through() < 0:
+            return rows
+        merged = self.spark.read.schema(SESSION_CHANGE_SCHEMA).option("recursiveFileLookup", "true")
+        return merged.parquet(f"{self.path}/_merged").unionByName(rows)
+
+    def compact(self) -> int:
+        """Merge all batches since the last call into few files, sorted by ride; returns the last merged batch.
+
+        Every row stays, replays too. ``read`` no longer opens the merged batches' own folders
+        (``batch_id=<n>`` up to the returned one); remove them when no stream has them still to read.
+        """
+        last = self._batches().agg(F.max("batch_id")).first()[0]
+        if last is None:
+            return self._through()
+        rows = self._batches().where(F.col("batch_id") <= last).drop("batch_id")
+        place(rows.hint("rebalance", "session_id").sortWithinPartitions("session_id"), f"{self.path}/_merged", f"through-{last}")
+        return last
 
     def rebuild(self, tables: SessionTables) -> None:
         """Overwrite every shard and day partition from the log alone.

@@ -197,3 +197,38 @@ def test_upsert_reports_what_it_changed(spark):
     assert {r.session_id for r in changed.collect()} == {"grows", "label", "new"}
     assert {tuple(r) for r in upsert.corrected_rides(changed).collect()} == {
         ("grows", 2, 4, 2, "enroute", "dropoff"), ("new", None, 3, 3, None, "pickup")}
+
+
+def test_compacted_log_keeps_every_row_once(spark, odd_dir):
+    changes = read_table(spark, odd_dir, "session_changes").withColumn("part", F.abs(F.hash("session_id")) % 4).persist()
+    _, folder = table_jobs.new_database(spark, "test_compact")
+    log = RevisionLog(spark, f"{folder}/log")
+    parts = [changes.where(F.col("part") == i).drop("part") for i in range(4)]
+    for batch_id in (0, 1, 2):
+        log.write(parts[batch_id], batch_id)
+    assert log.compact() == 2 == log.compact()
+    log.write(parts[1], 1)
+    log.write(parts[3], 3)
+    rows = Counter(map(tuple, changes.drop("part").collect()))
+    assert Counter(map(tuple, log.read().collect())) == rows
+    assert log.compact() == 3
+    assert Counter(map(tuple, log.read().collect())) == rows
+    # The batches' own folders are there, but no longer read.
+    assert log.read().select(F.input_file_name()).distinct().count() == 2
+
+
+def test_compacted_error_table_keeps_every_row_once(spark, odd_dir, monkeypatch):
+    rows = read_table(spark, odd_dir, "parse_error_log")
+    database, _ = table_jobs.new_database(spark, "test_compact_errors")
+    table = ErrorTable(spark, database).create_if_needed()
+    for load in "ab":
+        table.append(rows, load_id=load)
+    twice = Counter(map(tuple, rows.unionByName(rows).collect()))
+    # A made-up crash between the merged rows and their record.
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError):
+        broken.setattr(type(spark), "createDataFrame", lambda *_: (_ for _ in ()).throw(RuntimeError("crash")))
+        table.compact()
+    assert Counter(map(tuple, table.read().collect())) == twice
+    assert (table.compact(), table.compact()) == (2, 0)
+    table.append(rows, load_id="a")
+    assert Counter(map(tuple, table.read().collect())) == twice
