@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from sessionstream.llm.parts import in_parts
+
 WHITE = b" \t\n\r"
 BEFORE_WHITE = re.compile(r"(?<=[^ \t\n\r])(?=[ \t\n\r])")
 LOT = 1_000_000  # characters whose fragments are held at a time
@@ -141,7 +143,7 @@ def encode_texts(df: DataFrame, tokenizer_json: str, text: str = "text", into: s
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = FragmentEncoder(shared.value)
-        for texts in batches:
+        for texts in in_parts(batches):
             yield pa.array(encoder.encode([t or "" for t in texts.to_pylist()]), pa.binary())
 
     return df.withColumn(into, F.arrow_udf(encode, "binary")(F.col(text)))
@@ -173,7 +175,7 @@ def encode_and_decode(
 
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = FragmentEncoder(shared.value)
-        for texts in batches:
+        for texts in in_parts(batches):
             packed = encoder.encode([t or "" for t in texts.to_pylist()])
             yield pa.StructArray.from_arrays([pa.array(packed, pa.binary()), decoded(encoder.tokenizer, packed)], ["ids", "text"])
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionstream.llm.bloom import KEYS_SCHEMA, packed_keys, seen_twice
+from sessionstream.llm.parts import in_parts
 
 
 def line_key(line: bytes) -> bytes:
@@ -41,14 +42,14 @@ def repeated_lines(
         return np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64, len(keys))
 
     def send_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             keys = [key for t in batch.column("text").to_pylist() for key in long_keys(t, min_chars)]
             yield packed_keys(hashes(keys))
 
     suspects = docs.sparkSession.sparkContext.broadcast(seen_twice(texts.mapInArrow(send_hashes, KEYS_SCHEMA), filter_bits))
 
     def send_suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             keys = [long_keys(t, min_chars) for t in batch.column("text").to_pylist()]
             ids = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
             keys = [key for found in keys for key in found]

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionstream.llm.parts import in_parts
 from sessionstream.llm.tables import TABLE_SCHEMA, summed_table, table_rows
 
 WORDS = 1 << 15  # slots of the word table; words that share one share a vector
@@ -71,7 +72,7 @@ def train_word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield table_rows(context_sums([t or "" for t in batch.column(0).to_pylist()] for batch in batches))
+        yield table_rows(context_sums([t or "" for t in texts.to_pylist()] for texts in in_parts(b.column(0) for b in batches)))
 
     sums = summed_table(docs.select(F.col(text)).mapInArrow(count, TABLE_SCHEMA), WORDS * DIMENSIONS)
     vectors = sums.reshape(WORDS, DIMENSIONS).astype(np.float32)
@@ -105,7 +106,7 @@ class QualityModel:
         model = df.sparkSession.sparkContext.broadcast(self)
 
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
+            for texts in in_parts(batches):
                 pooled = [model.value.pooled(t or "") for t in texts.to_pylist()]
                 logits = model.value.logits(np.array(pooled).reshape(-1, DIMENSIONS)) / model.value.temperature
                 yield pa.array(1 / (1 + np.exp(-np.clip(logits, -30, 30))), pa.float64())
@@ -130,7 +131,7 @@ def train_quality(
     shared = sample.sparkSession.sparkContext.broadcast(blank)
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             packed = [shared.value.pooled(t or "").astype(np.float64).tobytes() for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary()), batch.column("label")], ["pooled", "label"])
 
