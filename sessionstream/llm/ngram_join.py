@@ -2,8 +2,8 @@
 
 The set of a document holds its distinct runs of five words. Two sets that overlap enough share
 some of their rarest members, so only those few (the prefix) are used to find pairs, and only if a
-second document may have them too. Pairs whose sizes, or places in the prefix, already rule out
-enough overlap are dropped; the rest are compared once.
+second document may have them too. Pairs whose sizes, places in the prefix or sketches of the whole
+sets already rule out enough overlap are dropped before their sets are compared.
 """
 
 from __future__ import annotations
@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from sessionstream.config import checkpointed
 from sessionstream.llm.bloom import KEYS_SCHEMA, packed_keys, seen_twice
 from sessionstream.llm.components import connected_components
+from sessionstream.llm.parts import in_parts
 from sessionstream.llm.stored import stored
 from sessionstream.llm.tables import TABLE_SCHEMA, summed_table, table_rows
 
 WORDS = 5
 FREQUENCIES = 1 << 20
 SHARED = 4  # prefix members that two documents must share to be compared
+SKETCH = [f"sketch_{i}" for i in range(8)]  # columns of 64 bits each
 _FACTORS = np.random.default_rng(5).integers(0, 1 << 63, WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -68,6 +70,16 @@ def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return _most_common(a, b, 3) >= least and len(np.intersect1d(a, b, assume_unique=True)) >= least
 
 
+def sketch(members: np.ndarray) -> np.ndarray:
+    """For every place of a fixed number of bits, whether an odd number of members falls on it.
+
+    A member that only one of two sets has turns one bit, so the sketches of two sets differ in
+    no more bits than there are such members.
+    """
+    places = (members % np.uint64(64 * len(SKETCH))).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=64 * len(SKETCH)) & 1).view(np.int64)
+
+
 def _most_common(a: np.ndarray, b: np.ndarray, depth: int) -> int:
     """A bound on the overlap of two sorted sets, from how many members fall on either side of a pivot."""
     if not depth or not len(a) or not len(b):
@@ -82,7 +94,7 @@ def _describe(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(FREQUENCIES, np.int64)
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = [shingles(t) for t in batch.column("text").to_pylist()]
             table += np.bincount((np.concatenate([np.zeros(0, np.uint64), *sets]) >> np.uint64(44)).astype(np.int64), minlength=FREQUENCIES)
             digests = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
@@ -110,7 +122,7 @@ def _prefixes(docs: DataFrame, frequency: np.ndarray, percent: int) -> DataFrame
 
     def find_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[bytes] = set()  # a task sends equal sets once
-        for batch in batches:
+        for batch in in_parts(batches):
             found = []
             for text in batch.column("text").to_pylist():
                 members = shingles(text)
@@ -130,14 +142,14 @@ def _postings(prefixes: DataFrame, filter_bits: int) -> DataFrame:
     """``(member, digest, size, place)`` for the prefix members that more than one set may have."""
 
     def send_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, "members"):
             yield packed_keys(np.frombuffer(b"".join(batch.column("members").to_pylist()), np.uint64))
 
     keys = prefixes.select("members").mapInArrow(send_keys, KEYS_SCHEMA)
     shared = prefixes.sparkSession.sparkContext.broadcast(seen_twice(keys, filter_bits))
 
     def send_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, "members"):
             sets = [np.frombuffer(m, np.uint64) for m in batch.column("members").to_pylist()]
             lengths = [len(members) for members in sets]
             members = np.concatenate([np.zeros(0, np.uint64), *sets])
@@ -177,6 +189,12 @@ def _may_link(percent: int):
     return (F.least(size, other) * 100 >= F.greatest(size, other) * percent) & (before + after >= least)
 
 
+def _alike(percent: int):
+    """Whether the sketches of two sets leave room for enough overlap."""
+    differing = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"other.{c}"))) for c in SKETCH), F.lit(0))
+    return differing <= F.col("size") + F.col("other.size") - 2 * _needed(percent)
+
+
 def link_groups(
     df: DataFrame,
     percent: int = 80,
@@ -219,15 +237,19 @@ def link_groups(
     compared = df.sparkSession.sparkContext.broadcast(seen_twice(wanted.mapInArrow(send_ids, KEYS_SCHEMA), filter_bits >> 3))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             ids = batch.column("doc_id")
             rows = np.flatnonzero(compared.value.holds(ids.to_numpy().view(np.uint64)))
-            packed = [shingles(batch.column("text")[row].as_py()).tobytes() for row in rows.tolist()]
-            yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), pa.array(packed, pa.binary())], ["id", "members"])
+            sets = [shingles(batch.column("text")[row].as_py()) for row in rows.tolist()]
+            sketches = np.array([sketch(s) for s in sets], np.int64).reshape(-1, len(SKETCH))
+            yield pa.RecordBatch.from_arrays(
+                [ids.take(pa.array(rows)), pa.array([s.tobytes() for s in sets], pa.binary()), *map(pa.array, sketches.T.copy())],
+                ["id", "members", *SKETCH],
+            )
 
     def compare(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        pairs = zip(lefts.to_pylist(), rights.to_pylist(), strict=True)
-        return pa.array([linked(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), percent) for a, b in pairs], pa.bool_())
+        sets = zip(*((np.frombuffer(s.as_buffer(), np.uint64) for s in side) for side in (lefts, rights)), strict=True)
+        return pa.array([linked(a, b, percent) for a, b in sets], pa.bool_())
 
     link_udf = F.arrow_udf(compare, "boolean")
 
@@ -261,9 +283,10 @@ def link_groups(
     groups = checkpointed(wanted.select("id", F.col("id").alias("group")))
     as_other = F.struct("id", "group", "size", "place")
     with (
-        stored(docs.mapInArrow(pack, "id long, members binary"), "id") as members,
+        stored(docs.mapInArrow(pack, "id long, members binary" + "".join(f", {c} long" for c in SKETCH)), "id") as packed_sets,
         stored(postings.join(wanted, "id"), "id") as postings,
     ):
+        members = packed_sets.select("id", "members")
         for number in range(rounds):
             placed = postings.join(groups, "id")
             # One set of each member's, another one each round, is what the others are compared with.
@@ -275,10 +298,10 @@ def link_groups(
             if groups is before:
                 break
 
-        placed = postings.join(groups, "id")
-        placed = _of_several(placed, "group")
-        others = placed.select("member", as_other.alias("other"))
-        rest = placed.join(others, "member").where((F.col("group") < F.col("other.group")) & _may_link(percent))
+        placed = _of_several(postings.join(groups, "id"), "group").join(packed_sets.select("id", *SKETCH), "id")
+        others = placed.select("member", F.struct("id", "group", "size", "place", *SKETCH).alias("other"))
+        different = F.col("group") < F.col("other.group")
+        rest = placed.join(others, "member").where(different & _may_link(percent) & _alike(percent))
         groups = merged(groups, shared_enough(rest).select("id", "other_id"), members)
 
     named = sets.join(groups, "id", "left").select("digest", F.coalesce("group", "id").alias("component_id"))

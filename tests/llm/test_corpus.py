@@ -21,7 +21,8 @@ from sessionstream.llm.exact_dedup import mark_copies, one_text_per_digest
 from sessionstream.llm.fingerprints import GRAM, WINDOW, fingerprint, likeness, winnow
 from sessionstream.llm.line_dedup import dedup_lines
 from sessionstream.llm.mixing import mix_sources, plan_mix
-from sessionstream.llm.ngram_join import link_groups
+from sessionstream.llm.ngram_join import link_groups, sketch
+from sessionstream.llm.parts import in_parts
 from sessionstream.llm.quality import train_quality, train_word_vectors
 from sessionstream.llm.sharding import assign_shards
 from sessionstream.llm.suffix_dedup import anchored_pieces, crowded_anchors, remove_repeated, suspects
@@ -143,9 +144,30 @@ def test_near_copies_are_grouped_as_by_comparing_all_pairs(docs):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in link_groups(docs, filter_bits=BITS).collect()}
     assert got == {i: (len(s), group[i]) for i, s in sets.items()}
     assert len(set(group.values())) < len(group) - 10
+    compared_at_once = link_groups(docs, filter_bits=BITS, rounds=0).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in compared_at_once} == got
     assert link_groups(docs.limit(0), filter_bits=BITS).count() == 0
 
 
+def test_sketches_differ_in_no_more_bits_than_sets_in_members():
+    draw = np.random.default_rng(3)
+    for size, own in ((0, 1), (40, 0), (300, 30), (5000, 2000)):
+        members = draw.integers(0, 1 << 63, size + 2 * own, np.uint64)
+        a, b = (np.bitwise_count(sketch(s).view(np.uint64)) for s in (members[: size + own], members[own:]))
+        assert a.sum() <= size + own and b.sum() <= size + own
+        differing = np.bitwise_count((sketch(members[: size + own]) ^ sketch(members[own:])).view(np.uint64)).sum()
+        assert differing <= 2 * own
+
+
+def test_texts_come_in_parts_of_bounded_size():
+    texts = ["aa", None, "é" * 10, "", "b" * 4, "cccc", None]
+    batches = [pa.array(texts, pa.string()), pa.array([], pa.string()), pa.array(texts, pa.string())]
+    parts = [part.to_pylist() for part in in_parts(batches, size=8)]
+    assert parts == [["aa", None], ["é" * 10], ["", "b" * 4, "cccc", None]] * 2
+    record = pa.RecordBatch.from_arrays([pa.array(range(7)), batches[0]], ["n", "text"])
+    assert [part.column("n").to_pylist() for part in in_parts([record], size=8)] == [[0, 1], [2], [3, 4, 5, 6]]
+
+
 def test_near_copies_are_dropped_by_row(spark, tmp_path):
     first, other, third = (" ".join(words(i, 100)) for i in (1, 2, 3))
     rows = [(1, first), (2, first + " end"), (2, other), (3, third), (3, third), (3, third), (None, first), (4, other), (5, None)]
