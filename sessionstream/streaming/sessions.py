@@ -40,12 +40,13 @@ from sessionstream.operators.sessions import MICROS
 KIND_REVISION = "revision"
 KIND_FINAL = "final"
 
-STATE_SCHEMA = (
+SESSIONS_SCHEMA = (
     "starts array<bigint>, stops array<bigint>, counts array<bigint>, "
     "first_t array<bigint>, first_o array<int>, first_s array<string>, "
     "last_t array<bigint>, last_o array<int>, last_s array<string>, triggers array<string>, "
-    "late_due array<bigint>, next_seq bigint"
+    "late_due array<bigint>"
 )
+STATE_SCHEMA = f"{SESSIONS_SCHEMA}, next_seq bigint"
 # Stands for "no LATE row held back" in the state arrays.
 NOT_DUE = -(2**62)
 OUTPUT_SCHEMA = (
@@ -63,37 +64,39 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def to_columns(live: list[LiveSession]) -> tuple:
+    """Live sessions as the arrays in which state holds them."""
+    return (
+        [s.start for s in live],
+        [s.stop for s in live],
+        [s.count for s in live],
+        [s.first[0] for s in live],
+        [s.first[1] for s in live],
+        [s.first[2] for s in live],
+        [s.last[0] for s in live],
+        [s.last[1] for s in live],
+        [s.last[2] for s in live],
+        [s.trigger for s in live],
+        [NOT_DUE if s.late_due is None else s.late_due for s in live],
+    )
+
+
+def from_columns(columns: tuple) -> list[LiveSession]:
+    return [
+        LiveSession(a, b, c, (d, e, f), (g, h, i), trigger=j, late_due=None if k == NOT_DUE else k)
+        for a, b, c, d, e, f, g, h, i, j, k in zip(*columns, strict=True)
+    ]
+
+
 def load_sessions(state: GroupState) -> tuple[list[LiveSession], int]:
     if not state.exists:
         return [], 0
-    (starts, stops, counts, f_t, f_o, f_s, l_t, l_o, l_s, triggers, dues, next_seq) = state.get
-    sessions = [
-        LiveSession(a, b, c, (d, e, f), (g, h, i), trigger=j, late_due=None if k == NOT_DUE else k)
-        for a, b, c, d, e, f, g, h, i, j, k in zip(
-            starts, stops, counts, f_t, f_o, f_s, l_t, l_o, l_s, triggers, dues
-        )
-    ]
-    return sessions, int(next_seq)
+    *columns, next_seq = state.get
+    return from_columns(columns), int(next_seq)
 
 
 def save_sessions(state: GroupState, timeline: KeyTimeline) -> None:
-    live = timeline.live
-    state.update(
-        (
-            [s.start for s in live],
-            [s.stop for s in live],
-            [s.count for s in live],
-            [s.first[0] for s in live],
-            [s.first[1] for s in live],
-            [s.first[2] for s in live],
-            [s.last[0] for s in live],
-            [s.last[1] for s in live],
-            [s.last[2] for s in live],
-            [s.trigger for s in live],
-            [NOT_DUE if s.late_due is None else s.late_due for s in live],
-            timeline.next_seq,
-        )
-    )
+    state.update((*to_columns(timeline.live), timeline.next_seq))
 
 
 def session_state_fn(gap_us: int, lateness_us: int, emit_revisions: bool = True, late_delay_us: int = 0):
@@ -129,23 +132,25 @@ def session_state_fn(gap_us: int, lateness_us: int, emit_revisions: bool = True,
             state.setTimeoutTimestamp(max(timeout_ms, spark_watermark_ms, 1))
         elif state.exists:
             state.remove()
-        frame = output_frame(key[0], timeline.revisions if emit_revisions else [], finished, gap_us)
+        frame = output_frame([(key[0], timeline.revisions if emit_revisions else [], finished)], gap_us)
         if frame is not None:
             yield frame
 
     return advance
 
 
-def output_frame(key, revisions: list[Revision], finished: list[LiveSession], gap_us: int) -> pd.DataFrame | None:
-    """One key's revisions and final rows, if any."""
-    out = [(r.start, r.end, r.count, r.first, r.last, r.trigger, KIND_REVISION, r.seq) for r in revisions]
-    out += [(f.start, f.end(gap_us), f.count, f.first, f.last, f.trigger, KIND_FINAL, -1) for f in finished]
+def output_frame(keys: list[tuple[str, list[Revision], list[LiveSession]]], gap_us: int) -> pd.DataFrame | None:
+    """Each key's revisions and final rows, if there are any."""
+    out = []
+    for key, revisions, finished in keys:
+        out += [(key, r.start, r.end, r.count, r.first, r.last, r.trigger, KIND_REVISION, r.seq) for r in revisions]
+        out += [(key, f.start, f.end(gap_us), f.count, f.first, f.last, f.trigger, KIND_FINAL, -1) for f in finished]
     if not out:
         return None
-    start, end, count, first, last, trigger, kind, seq = zip(*out)
+    ids, start, end, count, first, last, trigger, kind, seq = zip(*out)
     return pd.DataFrame(
         {
-            "session_id": [key] * len(out),
+            "session_id": ids,
             "_start": start,
             "_end": end,
             "_n": count,

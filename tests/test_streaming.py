@@ -190,6 +190,26 @@ def test_minutes_keep_their_watermarks_in_any_micro_batch(spark, minutes):
     assert streamed == Counter(tuple(r) for r in replayed.collect())
 
 
+def test_rides_share_state_and_keep_their_sessions_apart(spark):
+    """Six rides in two groups, also while a group's other rides are silent, and one in the year 9999."""
+    folder = tempfile.mkdtemp(prefix="groups-")
+    batches = BATCHES[:-1] + [BATCHES[-1] + [("e", 251_600_000_000, "pickup"), ("f", 201, "pickup")]]
+    log = RevisionLog(spark, f"{folder}/log")
+    for first in range(len(batches)):
+        _write_batches(f"{folder}/in", batches[first : first + 1], first=first, marker=False)
+        points = read_table_stream(spark, f"{folder}/in", POINT_DDL)
+        start_minute_pieces(points, f"{folder}/pieces", f"{folder}/ckpt/pieces").awaitTermination()
+        if first == len(batches) - 1:
+            end_input(spark, f"{folder}/pieces")
+        sessions = minute_revisions(read_pieces(spark, f"{folder}/pieces"), ride_groups=2)
+        query = jobs.start_revision_log(sessions, log, f"{folder}/ckpt/sessions", state_partitions=2)
+        query.awaitTermination()
+        assert all(p.stateOperators[0].numRowsTotal <= 2 for p in query.recentProgress)
+    streamed = Counter(tuple(r) for r in log.read().select(*SESSION_COLUMNS).collect())
+    replayed = replay_revisions(_batch_points(spark, batches)).select(*SESSION_COLUMNS)
+    assert streamed == Counter(tuple(r) for r in replayed.collect())
+
+
 def test_whole_job_goes_on_after_a_stop(spark, small_dir):
     database, folder = new_database(spark, "whole_job")
     errors, tables = ErrorTable(spark, database).create_if_needed(), SessionTables(spark, database).create_if_needed()
