@@ -25,7 +25,7 @@ from sessionstream.llm.ngram_join import link_groups, sketch
 from sessionstream.llm.parts import in_parts
 from sessionstream.llm.quality import train_quality, train_word_vectors
 from sessionstream.llm.sharding import assign_shards
-from sessionstream.llm.suffix_dedup import anchored_pieces, crowded_anchors, remove_repeated, suspects
+from sessionstream.llm.suffix_dedup import anchored_pieces, copied_texts, crowded_anchors, remove_repeated, suspects
 from sessionstream.llm.toxicity import train_toxicity
 
 BITS = 1 << 16
@@ -224,6 +224,17 @@ def test_passages_of_earlier_documents_go(docs, crowd):
     assert remove_repeated(docs.limit(0), filter_bits=BITS).count() == 0
 
 
+def test_of_equal_texts_only_the_first_is_searched(spark):
+    text = " ".join(words(1, 40))
+    rows = spark.createDataFrame([(i, text) for i in range(3, 40)] + [(1, "short"), (2, "short")], "doc_id long, text string")
+    rows = rows.withColumns({"form": F.hash("text"), "copy": F.xxhash64("doc_id", "text")})
+    searched, copies = copied_texts(rows, BITS)
+    held = [r.doc_id for r in rows.collect() if searched.holds(np.array([r.copy], np.int64).view(np.uint64))[0]]
+    assert sorted(held) == [1, 3]
+    spans = copies.select("doc_id", "start", "strings", "owner").collect()
+    assert sorted(map(tuple, spans)) == [(i, 0, len(text.encode()) - 49, 3) for i in range(4, 40)]
+
+
 def test_a_passage_after_many_different_texts_does_not_meet_in_one_task(spark):
     passage = " ".join(words(1, 40))
     rows = pa.table({"text": [" ".join(words(i, 20)) + passage for i in range(100, 400)]})
