@@ -68,13 +68,10 @@ def _parsed(messages: DataFrame, value_col: str) -> DataFrame:
         F.instr(v, "]") > 0,
         F.expr(f"json_object_keys(concat('{{\"k\":', `{value_col}`, '}}'))").isNull(),
     ).otherwise(F.lit(False))
-    return messages.withColumn(_DOC, doc).withColumn(
-        _WELL_FORMED,
-        F.col(_DOC).isNotNull()
-        & F.expr(f"variant_get({_DOC}, '$[0]')").isNotNull()
-        & F.expr(f"variant_get({_DOC}, '$[1]')").isNull()
-        & ~closes_early,
-    ).withColumn(_TOP, F.when(F.col(_WELL_FORMED), F.expr(f"variant_get({_DOC}, '$[0]')")))
+    # Each look into the array copies the payload, so its element is taken once.
+    first = messages.withColumn(_DOC, doc).withColumn(_TOP, F.expr(f"variant_get({_DOC}, '$[0]')"))
+    well_formed = F.col(_TOP).isNotNull() & F.expr(f"variant_get({_DOC}, '$[1]')").isNull() & ~closes_early
+    return first.withColumn(_WELL_FORMED, well_formed).withColumn(_TOP, F.when(F.col(_WELL_FORMED), F.col(_TOP)))
 
 
 def with_payload(messages: DataFrame, value_col: str = "value", payload_col: str = "payload") -> DataFrame:
@@ -156,8 +153,12 @@ def split_valid_invalid(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def typed_events(messages: DataFrame, carry: tuple[str, ...] = ("message_id",)) -> DataFrame:
-    """Valid messages projected to the nine typed ride fields plus ``event_time``.
+def typed_events(
+    messages: DataFrame, carry: tuple[str, ...] = ("message_id",), fields: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Valid messages projected to the nine typed ride fields, or those in ``fields``, plus ``event_time``.
+
+    All nine are checked in any case; reading one as its type takes further time.
 
     Strings are unescaped JSON strings kept as they are; integers and doubles are
     the JSON numbers (an integer literal for a double becomes e.g. ``6.0``); the
@@ -166,6 +167,8 @@ def typed_events(messages: DataFrame, carry: tuple[str, ...] = ("message_id",))
     checked = with_error_code(messages, keep_fields=True)
     cols = [F.col(c) for c in carry]
     for name, kind in RIDE_EVENT_FIELDS:
+        if fields is not None and name not in fields:
+            continue
         f = _field(name)
         if kind == "string":
             cols.append(F.expr(f"variant_get({f}, '$', 'string')").alias(name))

@@ -174,3 +174,12 @@ def test_too_large_numbers_and_trailing_line_feeds_do_not_stop_the_job(spark):
     assert codes == {1: None, 2: "bad_event_time", 3: "bad_event_time", 4: "bad_timestamp:timestamp"}
     [event] = validate.typed_events(messages).collect()
     assert event.latitude == float("inf") and event.meter_reading == 1.0
+
+
+def test_only_the_asked_fields_are_read_and_all_are_checked(spark):
+    # The second payload is made up for this test: a field that is not asked for has the wrong type.
+    msgs = _messages(spark, [M1, json.dumps(_payload(latitude="north")), M4], ts=["2019-09-09T11:42:48Z"] * 3)
+    some = validate.typed_events(msgs, fields=("ride_id", "timestamp"))
+    assert some.columns == ["message_id", "ride_id", "timestamp", "event_time"]
+    assert some.collect() == validate.typed_events(msgs).select(*some.columns).collect()
+    assert [r.message_id for r in some.collect()] == [0]
