@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_near_copies, encode
+from sessionstream.config import checkpointed
+from sessionstream.llm import components
 from sessionstream.llm.bloom import packed_keys, seen_twice
 from sessionstream.llm.bpe import decode_texts, encode_and_decode, encode_texts, read_tokenizer
 from sessionstream.llm.components import connected_components
@@ -182,6 +184,16 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
 
 
+def test_few_links_are_joined_without_rounds_of_shuffles(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(components, "checkpointed", lambda df: stored.append(df) or checkpointed(df))
+    links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 60), (None, 3)], "a long, b long").repartition(3)
+    expected = {i: 0 for i in range(41)} | {50: 50, 60: 50}
+    assert {r.id: r.component for r in connected_components(links).collect()} == expected and len(stored) == 1
+    assert {r.id: r.component for r in connected_components(links, chunk=4).collect()} == expected and len(stored) > 2
+    assert connected_components(links.limit(0)).count() == 0
+
+
 def test_mix_comes_near_its_targets(spark):
     rows = [(i, " ".join(["w"] * (1 + i % 50)), [None, "a", "b", "c"][0 if i < 300 else 1 + i % 3]) for i in range(3000)] + [(3000, None, "empty")]
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
