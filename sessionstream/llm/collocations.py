@@ -3,6 +3,7 @@
 Only phrases that occur often enough count, and every part of such a phrase occurs as often. So a
 sample of the texts proposes phrases, and one pass over all texts counts exactly those and the
 border around them: phrases that were not proposed although both phrases one word shorter were.
+Most of the border is rare, so phrases are counted by hash first, and only frequent hashes get their words.
 Where the sample missed a frequent phrase, it or a part of it shows up in the border. A further pass then
 counts all that such phrases are part of, which leaves none out. The result is exact whatever the sample was.
 """
@@ -85,14 +86,17 @@ def _found(words: list[bytes], old: int, lang: str, longest: int, known: HashFil
         yield length, unique, counted[fresh][first], counts
 
 
-def _counted(docs: DataFrame, longest: int, known: HashFilter | None, missed: HashFilter | None = None) -> DataFrame:
+def _counted(
+    docs: DataFrame, longest: int, known: HashFilter | None, missed: HashFilter | None = None, named: HashFilter | None = None
+) -> DataFrame:
     """Partial counts of phrases in ``docs`` (lang, text); one row without words counts all words of a language.
 
     ``known`` holds proposed phrases. Counted are all phrases of which it holds both that are one word
     shorter, and all single words. With ``missed``, only the others are, if a phrase of it is in them.
-    Without ``known`` everything is counted, by key only.
+    Without ``known`` everything is counted. Phrases come by key only, or with ``named`` those that it
+    holds, with their words.
     """
-    filters = docs.sparkSession.sparkContext.broadcast((known, missed))
+    filters = docs.sparkSession.sparkContext.broadcast((known, missed, named))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[bytes]] = {}
@@ -100,9 +104,12 @@ def _counted(docs: DataFrame, longest: int, known: HashFilter | None, missed: Ha
 
         def flush(lang: str) -> Iterator[pa.RecordBatch]:
             words = held[lang]
-            for length, keys, first, counts in _found(words, old.get(lang, 0), lang, longest, *filters.value):
+            known, missed, named = filters.value
+            for length, keys, first, counts in _found(words, old.get(lang, 0), lang, longest, known, missed):
                 phrases = None
-                if filters.value[0] is not None:
+                if named is not None:
+                    often = named.holds(keys)
+                    keys, first, counts = keys[often], first[often], counts[often]
                     phrases = [b" ".join(words[i : i + length]).decode() for i in first.tolist()]
                 yield rows(lang, keys.view(np.int64), phrases, length, counts)
             fresh = len(words) - old.get(lang, 0) - words[old.get(lang, 0) :].count(_BREAK)
@@ -161,16 +168,20 @@ def frequent_phrases(
     proposed = checkpointed(sampled.where(F.col("count") >= max(2.0, least * sample / 4)).select("key"))
     known = _filter_of(proposed)
 
-    def frequent(counted: DataFrame) -> DataFrame:
+    def frequent(missed: HashFilter | None = None) -> DataFrame:
+        # Phrases that share a key are summed up here, which only lets more of them through.
+        keys = _counted(docs, longest, known, missed).where("words > 0").groupBy("key").agg(F.sum("count").alias("count"))
+        named = _filter_of(checkpointed(keys.where(F.col("count") >= least).select("key")))
+        counted = _counted(docs, longest, known, missed, named)
         summed = counted.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"), F.min("key").alias("key"))
         return checkpointed(summed.where((F.col("count") >= least) | (F.col("words") == 0)))
 
-    found = frequent(_counted(docs, longest, known))
+    found = frequent()
     phrases, totals = found.where("words > 0"), found.where("words = 0").select("lang", F.col("count").alias("n"))
     missed = checkpointed(phrases.join(proposed, "key", "left_anti").select("key"))
     if not missed.isEmpty():
         # A frequent phrase that was not counted holds one that the sample missed. So this closes the search.
-        phrases = phrases.unionByName(frequent(_counted(docs, longest, known, _filter_of(missed))).where("words > 0"))
+        phrases = phrases.unionByName(frequent(_filter_of(missed)).where("words > 0"))
     return phrases, totals
 
 

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from sessionstream.llm import collocations as phrases
 from sessionstream.llm.collocations import collocations
 from sessionstream.llm.license_scan import scan_licenses
 from sessionstream.llm.list_ranking import sums_to_end
@@ -134,6 +135,16 @@ def test_collocations_are_exact_whatever_the_sample_proposes(spark, sample):
     assert Counter(map(tuple, collocations(df, least=8, top=50, sample=sample).collect())) == strongest(rows, 8, 50)
 
 
+def test_only_frequent_phrases_are_sent_with_their_words(spark, monkeypatch):
+    sent, count = [], phrases._counted
+    monkeypatch.setattr(phrases, "_counted", lambda *given: sent.append(count(*given)) or sent[-1])
+    rows = [("en", f"common words r{i} s{i}") for i in range(30)]
+    found, _ = phrases.frequent_phrases(spark.createDataFrame(rows, "lang string, text string"), 20, 3, sample=1.0)
+    often = {"common", "words", "common words"}
+    assert {r.phrase for r in found.collect()} == often
+    assert {r.phrase for df in sent for r in df.where("words > 0 AND phrase IS NOT NULL").collect()} == often
+
+
 def test_collocations_of_nothing(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
