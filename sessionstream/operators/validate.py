@@ -153,19 +153,9 @@ def split_valid_invalid(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def typed_events(
-    messages: DataFrame, carry: tuple[str, ...] = ("message_id",), fields: tuple[str, ...] | None = None
-) -> DataFrame:
-    """Valid messages projected to the nine typed ride fields, or those in ``fields``, plus ``event_time``.
-
-    All nine are checked in any case; reading one as its type takes further time.
-
-    Strings are unescaped JSON strings kept as they are; integers and doubles are
-    the JSON numbers (an integer literal for a double becomes e.g. ``6.0``); the
-    payload ``timestamp`` is the UTC instant truncated to milliseconds.
-    """
-    checked = with_error_code(messages, keep_fields=True)
-    cols = [F.col(c) for c in carry]
+def _typed_columns(fields: tuple[str, ...] | None) -> list[Column]:
+    """The ride fields in ``fields`` (None: all nine) as their types. Only valid messages can be read so."""
+    cols = []
     for name, kind in RIDE_EVENT_FIELDS:
         if fields is not None and name not in fields:
             continue
@@ -181,10 +171,44 @@ def typed_events(
             cols.append(number.otherwise(F.expr(f"to_json({f})").try_cast("double")).alias(name))
         else:
             cols.append(parse_iso_instant(F.expr(f"variant_get({f}, '$', 'string')")).alias(name))
-    cols.append(F.col(_EVENT_TIME))
+    return cols
+
+
+def typed_events(
+    messages: DataFrame, carry: tuple[str, ...] = ("message_id",), fields: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Valid messages projected to the nine typed ride fields, or those in ``fields``, plus ``event_time``.
+
+    All nine are checked in any case; reading one as its type takes further time.
+
+    Strings are unescaped JSON strings kept as they are; integers and doubles are
+    the JSON numbers (an integer literal for a double becomes e.g. ``6.0``); the
+    payload ``timestamp`` is the UTC instant truncated to milliseconds.
+    """
+    checked = with_error_code(messages, keep_fields=True)
+    cols = [*(F.col(c) for c in carry), *_typed_columns(fields), F.col(_EVENT_TIME)]
     return rows_where(checked, F.col("error_code").isNull(), cols)
 
 
+def events_and_errors(messages: DataFrame, carry: tuple[str, ...], fields: tuple[str, ...] | None = None) -> DataFrame:
+    """Every message checked once: the columns of ``typed_events`` in ``event``, or those of ``error_records`` in ``error``.
+
+    The other of the two is null. Keep the frame (``persist``) before taking both apart, or payloads are parsed for each.
+    """
+    checked = with_error_code(messages, keep_fields=True)
+    event = F.struct(*carry, *_typed_columns(fields), _EVENT_TIME)
+    valid = F.col("error_code").isNull()
+    return checked.select(F.when(valid, event).alias("event"), F.when(~valid, F.struct(*_error_columns())).alias("error"))
+
+
+def _error_columns() -> list[Column]:
+    return [
+        F.col("value").alias("input_data"),
+        F.col("error_code").alias("error_message"),
+        F.col(_EVENT_TIME).alias("timestamp"),
+    ]
+
+
 def error_records(messages: DataFrame) -> DataFrame:
     """One error record per invalid message: raw payload, code and event time from ``ts``.
 
@@ -192,15 +216,7 @@ def error_records(messages: DataFrame) -> DataFrame:
     the wall clock, and NULL when ``ts`` is unusable.
     """
     checked = with_error_code(messages)
-    return rows_where(
-        checked,
-        F.col("error_code").isNotNull(),
-        [
-            F.col("value").alias("input_data"),
-            F.col("error_code").alias("error_message"),
-            F.col(_EVENT_TIME).alias("timestamp"),
-        ],
-    )
+    return rows_where(checked, F.col("error_code").isNotNull(), _error_columns())
 
 
 def parse_outcome_counts(messages: DataFrame) -> DataFrame:

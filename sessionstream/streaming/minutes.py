@@ -78,27 +78,33 @@ def start_minute_pieces(
     Each micro-batch adds one folder. A repeated micro-batch leaves the first one's as it is, since
     readers may have planned its files.
     """
-    gap_us, lateness_us = checked_micros(gap_seconds, lateness_seconds)
-
     def cut(batch: DataFrame, batch_id: int) -> None:
         inputs = replay_inputs(batch, window_time=window_time, arrival=arrival).persist()
-        before = batch.sparkSession.read.parquet(f"{path}/_reached/{batch_id - 1}").first()[0] if batch_id else None
-        before = F.lit(before).cast("long")
-        marks = batch_watermarks(inputs).select(
-            "_batch", F.greatest("_wm", before).alias("_wm"), F.greatest("_wm", before, "_bmax").alias("_reached")
-        )
-        place(marks.agg(F.greatest(F.max("_reached"), before).alias("reached")).coalesce(1), f"{path}/_reached", str(batch_id))
-        kept = inputs.join(marks, "_batch").where(kept_condition(gap_us, lateness_us))
-        kept = kept.withColumn("_wm", F.coalesce("_wm", F.lit(NO_WATERMARK)))
-        pieces = islands(kept, ["_key", "_batch", "_wm", "_reached"], gap_us)
-        flat = [F.col(f"_{side}.{field}").alias(f"_{side[0]}_{field}") for side in ("first", "last") for field in "tos"]
-        place(pieces.select("_key", "_batch", "_wm", "_reached", "_start", "_stop", "_n", *flat), path, f"batch-{batch_id}")
+        write_pieces(inputs, batch_id, path, gap_seconds, lateness_seconds)
         inputs.unpersist()
 
+    checked_micros(gap_seconds, lateness_seconds)
     writer = points.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(cut)
     return (trigger or Trigger()).apply(writer).start()
 
 
+def write_pieces(inputs: DataFrame, batch_id: int, path: str, gap_seconds: float, lateness_seconds: float) -> None:
+    """Add the folder of one micro-batch, of which ``inputs`` are the points (see ``replay_inputs``). They are read twice."""
+    gap_us, lateness_us = checked_micros(gap_seconds, lateness_seconds)
+    before = inputs.sparkSession.read.parquet(f"{path}/_reached/{batch_id - 1}").first()[0] if batch_id else None
+    before = F.lit(before).cast("long")
+    marks = batch_watermarks(inputs).select(
+        "_batch", F.greatest("_wm", before).alias("_wm"), F.greatest("_wm", before, "_bmax").alias("_reached")
+    )
+    place(marks.agg(F.greatest(F.max("_reached"), before).alias("reached")).coalesce(1), f"{path}/_reached", str(batch_id))
+    # One row per arrival minute: sent to all tasks, so that points are not shuffled by minute, most of them in a few.
+    kept = inputs.join(F.broadcast(marks), "_batch").where(kept_condition(gap_us, lateness_us))
+    kept = kept.withColumn("_wm", F.coalesce("_wm", F.lit(NO_WATERMARK)))
+    pieces = islands(kept, ["_key", "_batch", "_wm", "_reached"], gap_us)
+    flat = [F.col(f"_{side}.{field}").alias(f"_{side[0]}_{field}") for side in ("first", "last") for field in "tos"]
+    place(pieces.select("_key", "_batch", "_wm", "_reached", "_start", "_stop", "_n", *flat), path, f"batch-{batch_id}")
+
+
 def end_input(spark: SparkSession, path: str) -> None:
     """Say that no more points follow the pieces in ``path``, so that every open session closes."""
     end = spark.range(1).select(F.lit("").alias("_key"), F.lit(0).cast("long").alias("_n"))

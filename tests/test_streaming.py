@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from sessionstream.operators import validate
 from sessionstream.operators.revisions import replay_revisions
 from sessionstream.operators.upsert import merge_versions
 from sessionstream.operators.validate import error_records, typed_events
@@ -221,6 +222,16 @@ def test_whole_job_goes_on_after_a_stop(spark, small_dir):
     _assert_whole_job(spark, messages, errors, tables)
 
 
+def test_whole_job_checks_each_message_once(spark, small_dir, monkeypatch):
+    database, folder = new_database(spark, "checked_once")
+    errors, tables = ErrorTable(spark, database).create_if_needed(), SessionTables(spark, database).create_if_needed()
+    read_table(spark, small_dir, "ride_messages").coalesce(1).write.parquet(f"{folder}/in")
+    checks, check = [], validate.with_error_code
+    monkeypatch.setattr(validate, "with_error_code", lambda *args, **kwargs: checks.append(1) or check(*args, **kwargs))
+    jobs.catch_up(read_message_stream(spark, f"{folder}/in"), errors, tables, folder, state_partitions=2)
+    assert len(checks) == 1
+
+
 def test_live_job_interrupted_in_a_batch_loses_and_repeats_nothing(spark, small_dir):
     database, folder = new_database(spark, "live_job")
     errors, tables = ErrorTable(spark, database).create_if_needed(), SessionTables(spark, database).create_if_needed()

@@ -183,3 +183,14 @@ def test_only_the_asked_fields_are_read_and_all_are_checked(spark):
     assert some.columns == ["message_id", "ride_id", "timestamp", "event_time"]
     assert some.collect() == validate.typed_events(msgs).select(*some.columns).collect()
     assert [r.message_id for r in some.collect()] == [0]
+
+
+def test_one_check_gives_both_events_and_errors(spark, small_dir):
+    messages = read_table(spark, small_dir, "ride_messages")
+    both = validate.events_and_errors(messages, carry=("message_id",), fields=("ride_id", "timestamp")).persist()
+    events = validate.typed_events(messages, fields=("ride_id", "timestamp"))
+    for side, expected in (("event", events), ("error", validate.error_records(messages))):
+        got = both.where(F.col(side).isNotNull()).select(f"{side}.*")
+        assert got.columns == expected.columns
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect())) != []
+    assert both.count() == messages.count()
